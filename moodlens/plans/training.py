@@ -18,15 +18,16 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators.audit import confusion_counts
 from moodlens.operators.corpus import load_labelled_corpus, rejection_counts
 from moodlens.operators.sampling import TEST, TRAIN, check_folds, fold_of, split_side
+from moodlens.plans.tuning import cross_validate
 from moodlens.plans.pipeline import (
     FAMILIES, INTERMEDIATE_COLS, LR, RF, SVC, FeatureSpec, feature_model_stages,
     fitted_pipeline, prep_stages, tail_pipeline,
@@ -114,25 +115,25 @@ def held_out_f1(predictions: DataFrame) -> float:
 
 
 def tune(train: DataFrame, family: str, terms_col: str, seed: int = 42,
-         num_folds: int = 5, parallelism: int = 4, widths=GRID_WIDTHS,
+         num_folds: int = 5, parallelism: int = 8, widths=GRID_WIDTHS,
          reg_params=LR_REG_PARAMS):
-    """Cross-validate the family's grid on ``train`` (with a ``fold`` column)."""
+    """Cross-validate the family's grid on ``train`` (with a ``fold`` column).
+
+    Hashing, IDF and the classifier are one estimator fitted per candidate and
+    fold, so IDF never sees its own validation fold.
+    """
     stages = feature_model_stages(terms_col, family, seed)
     grid = param_grid(stages, family, widths, reg_params)
-    cv = CrossValidator(
-        estimator=tail_pipeline(stages),
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(metricName="f1"),
-        numFolds=num_folds, foldCol="fold", parallelism=parallelism, seed=seed,
+    means, best, model = cross_validate(
+        tail_pipeline(stages), grid, MulticlassClassificationEvaluator(metricName="f1"),
+        train, "fold", num_folds, parallelism,
     )
-    cv_model = cv.fit(train)
     candidates = []
-    for m, score in zip(grid, cv_model.avgMetrics):
+    for m, score in zip(grid, means):
         reg = m[stages.classifier.regParam] if family == LR else (0.0 if family == SVC else None)
         candidates.append(Candidate(family, int(m[stages.hashing.numFeatures]), reg, float(score)))
-    best = max(range(len(candidates)), key=lambda i: (candidates[i].mean_f1, -i))
     candidates[best].is_best = True
-    return cv_model.bestModel, candidates
+    return model, candidates
 
 
 def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORPUS,
