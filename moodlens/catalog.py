@@ -20,7 +20,7 @@ from moodlens.plans import models, scoring
 from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec
 from moodlens.plans.store import train_and_store, trained_model
 from moodlens.plans.training import DEFAULT_CORPUS
-from moodlens.session import new_run_dir
+from moodlens.session import new_run_dir, spread
 from moodlens.sources import tables as T
 from moodlens.sources.csv import HELD_OUT_SCHEMA, read_csv, write_csv
 from moodlens.streaming import jobs as S
@@ -29,6 +29,16 @@ from moodlens.streaming.runner import feed_stream
 log = logging.getLogger("moodlens")
 
 
+def _posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus, spread over the cores when stored in too few pieces."""
+    return spread(T.labelled_posts(spark, folder))
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed, spread over the cores when stored in too few pieces."""
+    return spread(T.stream_messages(spark, folder))
+
+
 # ------------------------------------------------------------------ corpus
 
 
@@ -57,7 +67,7 @@ def label_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_text_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.corpus_text_stats(T.labelled_posts(spark, folder))
+    return corpus.corpus_text_stats(_posts(spark, folder))
 
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +75,11 @@ def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_corpus_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.conflicting_corpus_labels(corpus.accepted_rows(T.labelled_posts(spark, folder)))
+    return corpus.conflicting_corpus_labels(corpus.accepted_rows(_posts(spark, folder)))
 
 
 def top_terms_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.top_terms_by_class(corpus.accepted_rows(T.labelled_posts(spark, folder)))
+    return corpus.top_terms_by_class(corpus.accepted_rows(_posts(spark, folder)))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,31 +87,31 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_text(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.trim_text(T.labelled_posts(spark, folder))
+    return textops.trim_text(_posts(spark, folder))
 
 
 def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.strip_punctuation(T.labelled_posts(spark, folder))
+    return textops.strip_punctuation(_posts(spark, folder))
 
 
 def squeeze_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.squeeze_repeats(T.labelled_posts(spark, folder))
+    return textops.squeeze_repeats(_posts(spark, folder))
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.clean_text(T.labelled_posts(spark, folder))
+    return textops.clean_text(_posts(spark, folder))
 
 
 def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.tokenize_text(T.labelled_posts(spark, folder))
+    return textops.tokenize_text(_posts(spark, folder))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.remove_stop_words(T.labelled_posts(spark, folder), T.stop_words(spark, folder))
+    return textops.remove_stop_words(_posts(spark, folder), T.stop_words(spark, folder))
 
 
 def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
-    return textops.word_ngrams(T.labelled_posts(spark, folder), 2)
+    return textops.word_ngrams(_posts(spark, folder), 2)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,19 +138,19 @@ def prediction_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashed_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return features.hashed_term_frequency(T.labelled_posts(spark, folder))
+    return features.hashed_term_frequency(_posts(spark, folder))
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return features.idf_weights(T.labelled_posts(spark, folder))
+    return features.idf_weights(_posts(spark, folder))
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return features.tfidf_vectors(T.labelled_posts(spark, folder))
+    return features.tfidf_vectors(_posts(spark, folder))
 
 
 def hash_bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return features.hash_bucket_collisions(T.labelled_posts(spark, folder))
+    return features.hash_bucket_collisions(_posts(spark, folder))
 
 
 # ------------------------------------------------------------------- models
@@ -207,7 +217,7 @@ def fit_forest_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_table_batch(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = trained_model(spark, folder, LR)
-    return scoring.score_table_batch(model, T.stream_messages(spark, folder),
+    return scoring.score_table_batch(model, _feed(spark, folder),
                                      new_run_dir(spark, "scored-table"))
 
 
@@ -307,7 +317,7 @@ def readable_batch_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_line_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.stream_line_quality(T.stream_messages(spark, folder))
+    return feed.stream_line_quality(_feed(spark, folder))
 
 
 def stream_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +333,7 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.top_terms_daily(T.stream_messages(spark, folder))
+    return feed.top_terms_daily(_feed(spark, folder))
 
 
 # --------------------------------------------------------------- streaming
