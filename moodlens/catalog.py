@@ -58,6 +58,11 @@ def load_labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return split.accepted
 
 
+def corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows that cannot be trained on, with the raw label and the reason."""
+    return corpus.load_labelled_corpus(T.labelled_posts(spark, folder)).rejected
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.class_balance(T.labelled_posts(spark, folder))
 
@@ -237,6 +242,11 @@ def prediction_log_scan(spark: SparkSession, folder: str) -> DataFrame:
     return audit.prediction_log_scan(lg)
 
 
+def prediction_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction-log lines that cannot be parsed, with the failing field."""
+    return audit.log_quarantine(T.prediction_log(spark, folder))
+
+
 def hand_label_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from moodlens.operators.labelstore import LabelStore
 

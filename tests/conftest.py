@@ -8,16 +8,18 @@ environment variable ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
+import time
 from pathlib import Path
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from moodlens.session import local_session
 
-from moodlens.session import local_session  # noqa: E402
+# Spark hands timestamps to Python in the process's local time zone; the
+# comparisons with DuckDB are made in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 def data_dir() -> Path:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from moodlens.functions.text import clean_text
 from moodlens.functions.timefmt import batch_end, batch_end_ms, batch_stamp
@@ -159,9 +160,11 @@ def test_multi_model_columns_equal_single(spark, replay_dir, tiny_model):
     assert got.filter(F.col("prediction_a").isNull()).count() == 0
 
 
-def test_socket_source_is_declared_without_connecting(spark):
+def test_socket_scoring_is_declared_without_connecting(spark, tiny_model):
     df = socket_stream(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
+    writer = S.socket_scoring_writer(tiny_model, df, tempfile.mkdtemp(prefix="socket-log-"))
+    assert isinstance(writer, DataStreamWriter)
 
 
 def test_batch_end_on_boundary(spark):
