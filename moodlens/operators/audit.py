@@ -80,22 +80,21 @@ def kept_labels(hand_labels: DataFrame) -> DataFrame:
     """One row per (log_id, labeller) with a valid submission.
 
     ``label`` is the valid label with the latest ``labelled_at`` (rows equal in
-    log_id, labeller and labelled_at are copies), ``n_submissions`` counts the
-    pair's distinct submissions, invalid ones included. Grouping is a
-    hash aggregate with map-side partial results, so a busy rater does not
-    concentrate in one task.
+    log_id, labeller and labelled_at are copies, so equal times carry equal
+    labels), ``n_submissions`` counts the pair's distinct submission times,
+    invalid ones included. It is one hash aggregate with map-side partial
+    results; a pair's set of times is bounded by how often one rater resubmits
+    one line.
     """
     subs = hand_labels.select(
         "log_id", "labeller", "labelled_at", binary_class("label").alias("value")
-    ).dropDuplicates(["log_id", "labeller", "labelled_at"])
-    valid = F.col("value").isNotNull()
-    latest = F.max_by(
-        F.struct("labelled_at", "value"),
-        F.when(valid, F.col("labelled_at")),
     )
+    valid = F.col("value").isNotNull()
+    latest = F.max_by(F.struct("labelled_at", "value"), F.when(valid, F.col("labelled_at")))
     return (
         subs.groupBy("log_id", "labeller")
-        .agg(F.count(F.lit(1)).alias("n_submissions"), latest.alias("kept"))
+        .agg(F.size(F.collect_set("labelled_at")).cast("bigint").alias("n_submissions"),
+             latest.alias("kept"))
         .filter(F.col("kept").isNotNull() & F.col("kept")["value"].isNotNull())
         .select(
             "log_id", "labeller",

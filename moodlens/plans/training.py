@@ -37,6 +37,10 @@ from moodlens.sources.csv import write_held_out
 
 DEFAULT_CORPUS = "cluster_posts"
 
+# Above this many training rows, at most two fits run at once, since each
+# concurrent fit caches its own copy of the prepared rows.
+LARGE_TRAINING_ROWS = 5_000_000
+
 # The search space: hashing widths for every family, L2 penalties for LR.
 GRID_WIDTHS = (10, 100, 1000)
 LR_REG_PARAMS = (0.1, 0.01)
@@ -161,6 +165,8 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
 
     n_train = train.count()
     train = train.repartition(partitions_for_rows(spark, n_train))
+    if n_train > LARGE_TRAINING_ROWS:
+        parallelism = min(parallelism, 2)
     train_ready, prep, terms = prepared(train, spec)
     train_ready = train_ready.select(terms, "label", "fold").persist()
     try:

@@ -27,16 +27,15 @@ def cross_validate(estimator: Estimator, param_maps: list, evaluator: Evaluator,
                    parallelism: int = 8):
     """Mean validation metric per parameter map, and the refitted best model.
 
-    Each fold's training part (the other folds) and validation part are cached
-    while the grid is fitted and released afterwards. The best map is the first
-    with the highest mean (larger is better), so the order of ``param_maps``
-    decides ties. It is refitted on all of ``data``.
+    Folds are filters over ``data``, which the caller should persist; they are
+    not cached again, so memory holds the data once plus what each running fit
+    keeps (iterative MLlib fits cache their own prepared rows). ``parallelism``
+    therefore multiplies the working set: lower it for large training sets.
+    The best map is the first with the highest mean (larger is better), so the
+    order of ``param_maps`` decides ties. It is refitted on all of ``data``.
     """
-    parts = []
-    for i in range(num_folds):
-        train = data.filter(F.col(fold_col) != i).persist()
-        valid = data.filter(F.col(fold_col) == i).persist()
-        parts.append((train, valid))
+    parts = [(data.filter(F.col(fold_col) != i), data.filter(F.col(fold_col) == i))
+             for i in range(num_folds)]
 
     def score(task):
         i, j = task
@@ -45,13 +44,8 @@ def cross_validate(estimator: Estimator, param_maps: list, evaluator: Evaluator,
         return i, j, evaluator.evaluate(model.transform(valid, param_maps[j]))
 
     tasks = [(i, j) for i in range(num_folds) for j in range(len(param_maps))]
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(score, tasks))
-    finally:
-        for train, valid in parts:
-            train.unpersist()
-            valid.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, tasks))
     sums = [0.0] * len(param_maps)
     for _, j, metric in results:
         sums[j] += metric
