@@ -85,15 +85,21 @@ def text_tokens(c: Column | str) -> Column:
 
 
 def ngrams(tokens: Column | str, n: int = 2) -> Column:
-    """Every run of ``n`` consecutive tokens joined by one space, in order."""
+    """Every run of ``n`` consecutive tokens joined by one space, in order.
+
+    Built from ``n`` shifted slices zipped together, so each token array is
+    read a fixed number of times however long it is. Pass a column reference
+    (tokens already computed in an earlier projection) rather than a whole
+    tokenizing expression.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
     t = _col(tokens)
-    starts = F.sequence(F.lit(0), F.size(t) - n)
-    return F.when(
-        F.size(t) < n, F.array().cast("array<string>")
-    ).otherwise(
-        F.transform(starts, lambda i: F.array_join(F.slice(t, i + 1, n), " "))
+    count = F.greatest(F.size(t) - n + 1, F.lit(0))
+    shifted = [F.slice(t, k + 1, count).alias(f"t{k}") for k in range(n)]
+    zipped = F.arrays_zip(*shifted)
+    return F.when(count == 0, F.array().cast("array<string>")).otherwise(
+        F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"t{k}"] for k in range(n)]))
     )
 
 

@@ -44,9 +44,10 @@ def tokenize_text(posts: DataFrame) -> DataFrame:
 
 def word_ngrams(posts: DataFrame, n: int = 2) -> DataFrame:
     """Word n-grams of every non-null text (empty tokens included)."""
+    tokens = posts.filter(F.col("text").isNotNull()).select(
+        "row_id", T.text_tokens("text").alias("tokens"))
     return (
-        posts.filter(F.col("text").isNotNull())
-        .select("row_id", T.ngrams(T.text_tokens("text"), n).alias("ngrams"))
+        tokens.select("row_id", T.ngrams("tokens", n).alias("ngrams"))
         .withColumn("n_ngrams", F.size("ngrams"))
     )
 
