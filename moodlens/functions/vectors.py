@@ -17,17 +17,29 @@ _VECTOR_SCHEMA = (
 )
 
 
+def vector_struct(c: Column | str) -> Column:
+    """A vector as ``struct<type, size, indices, values>``, its storage layout."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.from_json(F.to_json(F.struct(col.alias("v"))), _VECTOR_SCHEMA)["v"]
+
+
+def struct_entries(parsed: Column | str) -> Column:
+    """Entries of a ``vector_struct`` column as ``array<struct<index, value>>``."""
+    p = F.col(parsed) if isinstance(parsed, str) else parsed
+    dense_index = F.sequence(F.lit(0), F.size(p["values"]) - 1)
+    indices = F.when(p["type"] == 1, dense_index).otherwise(p["indices"])
+    return F.when(
+        F.size(p["values"]) > 0,
+        F.arrays_zip(indices.alias("index"), p["values"].alias("value")),
+    ).otherwise(F.array().cast("array<struct<index:int,value:double>>"))
+
+
 def vector_entries(c: Column | str) -> Column:
     """Stored entries of a vector as ``array<struct<index:int, value:double>>``.
 
     Sparse vectors give their stored entries (explicit zeros included); dense
-    vectors give every position.
+    vectors give every position. Where a DataFrame step is possible, select
+    ``vector_struct`` first and apply ``struct_entries`` in the next step, so
+    the vector is parsed once per row.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(F.to_json(F.struct(col.alias("v"))), _VECTOR_SCHEMA)["v"]
-    dense_index = F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
-    indices = F.when(parsed["type"] == 1, dense_index).otherwise(parsed["indices"])
-    return F.when(
-        F.size(parsed["values"]) > 0,
-        F.arrays_zip(indices.alias("index"), parsed["values"].alias("value")),
-    ).otherwise(F.array().cast("array<struct<index:int,value:double>>"))
+    return struct_entries(vector_struct(c))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import text_tokens
-from moodlens.functions.vectors import vector_entries
+from moodlens.functions.vectors import struct_entries, vector_entries, vector_struct
 
 # Feature widths searched by the trainers' grid.
 GRID_WIDTHS = (10, 100, 1000)
@@ -37,9 +37,9 @@ def hashed_vectors(tokens: DataFrame, width: int = DEFAULT_WIDTH,
 
 
 def _explode_vector(df: DataFrame, vec_col: str, value_name: str) -> DataFrame:
-    return df.select(
-        "row_id", F.inline(vector_entries(vec_col))
-    ).select(
+    """``(row_id, bucket, value)`` rows; the vector is parsed once per row."""
+    parsed = df.select("row_id", vector_struct(vec_col).alias("_v"))
+    return parsed.select("row_id", F.inline(struct_entries("_v"))).select(
         "row_id", F.col("index").alias("bucket"), F.col("value").alias(value_name)
     )
 
