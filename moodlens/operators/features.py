@@ -78,22 +78,20 @@ def tfidf_vectors(posts: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 
 
 def hash_bucket_collisions(posts: DataFrame, widths=GRID_WIDTHS) -> DataFrame:
-    """Distinct tokens, occupied buckets and collisions at each width."""
+    """Distinct tokens, occupied buckets and collisions at each width.
+
+    The vocabulary is computed once; each token is hashed at every width in
+    the same pass and the (width, bucket) pairs are counted together.
+    """
     vocab = with_tokens(posts).select(F.explode("tokens").alias("token")).distinct()
-    single = vocab.select("token", F.array("token").alias("one"))
-    per_width = []
+    hashed = vocab.select(F.array("token").alias("one"))
     for w in widths:
-        hashed = HashingTF(inputCol="one", outputCol="v", numFeatures=w).transform(single)
-        per_width.append(
-            hashed.select(
-                F.lit(w).alias("width"),
-                vector_entries("v")[0]["index"].alias("bucket"),
-            )
-        )
-    occupied = per_width[0]
-    for extra in per_width[1:]:
-        occupied = occupied.unionByName(extra)
-    buckets = occupied.groupBy("width", "bucket").agg(F.count(F.lit(1)).alias("n"))
+        hashed = HashingTF(inputCol="one", outputCol=f"v{w}", numFeatures=w).transform(hashed)
+    parsed = hashed.select(*[vector_struct(f"v{w}")["indices"][0].alias(f"b{w}") for w in widths])
+    pairs = parsed.select(F.explode(F.array(*[
+        F.struct(F.lit(w).alias("width"), F.col(f"b{w}").alias("bucket")) for w in widths
+    ])).alias("p")).select("p.width", "p.bucket")
+    buckets = pairs.groupBy("width", "bucket").agg(F.count(F.lit(1)).alias("n"))
     return buckets.groupBy("width").agg(
         F.sum("n").cast("bigint").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_buckets"),
