@@ -349,6 +349,16 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 
+def _spread_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed as a stream, each micro-batch dealt over the cores.
+
+    A stored table replayed as a stream can arrive as one file read by one
+    task; model scoring and text cleaning are CPU-bound, so they get every
+    core. A live source with many files per micro-batch needs no such step.
+    """
+    return feed_stream(spark, folder).repartition(spark.sparkContext.defaultParallelism)
+
+
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -361,7 +371,7 @@ def ingest_message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-clean")
-    return S.stream_clean_text(feed_stream(spark, folder), out, ck)
+    return S.stream_clean_text(_spread_stream(spark, folder), out, ck)
 
 
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,17 +403,17 @@ def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = trained_model(spark, folder, LR)
     base = new_run_dir(spark, "stream-scoring")
-    return S.score_message_stream(model, feed_stream(spark, folder), f"{base}/log",
+    return S.score_message_stream(model, _spread_stream(spark, folder), f"{base}/log",
                                   f"{base}/table", f"{base}/checkpoint")
 
 
 def stream_multi_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     fitted = {fam: trained_model(spark, folder, fam)[0] for fam in (LR, RF, SVC)}
     out, ck = _dirs(spark, "stream-multi-scoring")
-    return S.stream_multi_model_scoring(fitted, feed_stream(spark, folder), out, ck)
+    return S.stream_multi_model_scoring(fitted, _spread_stream(spark, folder), out, ck)
 
 
 def stream_predicted_share(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = trained_model(spark, folder, LR)
     out, ck = _dirs(spark, "stream-predicted-share")
-    return S.stream_predicted_share(model, feed_stream(spark, folder), out, ck)
+    return S.stream_predicted_share(model, _spread_stream(spark, folder), out, ck)
