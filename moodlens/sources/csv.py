@@ -51,6 +51,10 @@ _READ_OPTIONS = {
         "emptyValue": "",
         "nullValue": NULL_MARK,
         "mode": "FAILFAST",
+        # A fixed record separator: with detection on, a file whose first field
+        # holds a lone CR would take CR as the separator and turn quoted CRs
+        # into LFs.
+        "lineSep": "\n",
     },
 }
 
@@ -100,8 +104,23 @@ LABELLED_SAMPLE_SCHEMA = "time string, text string, prediction double, label dou
 
 def read_prediction_log(spark: SparkSession, path: str, dialect: str = LOSSLESS,
                         with_label: bool = False) -> DataFrame:
-    """Read a stream prediction log (``time, text, prediction[, label]``)."""
-    schema = LABELLED_SAMPLE_SCHEMA if with_label else STREAM_LOG_SCHEMA
-    return read_csv(spark, path, schema, dialect).withColumn(
-        "source_file", F.input_file_name()
+    """Read a stream prediction log (``time, text, prediction[, label]``).
+
+    Every field is read as text and the classes are parsed afterwards, so a
+    file with CR CR LF line ends (a stray CR left on the last field) or a
+    damaged value yields a null class instead of a failed job. ``batch_ms`` is
+    the number in a ``'<epoch ms> ms'`` stamp.
+    """
+    from moodlens.functions.labels import binary_class
+    from moodlens.operators.audit import parse_batch_ms
+
+    names = ["time", "text", "prediction"] + (["label"] if with_label else [])
+    schema = ", ".join(f"{n} string" for n in names)
+    raw = read_csv(spark, path, schema, dialect)
+    parsed = raw.select(
+        "time", "text",
+        *[binary_class(c).alias(c) for c in names[2:]],
+        parse_batch_ms("time").alias("batch_ms"),
+        F.input_file_name().alias("source_file"),
     )
+    return parsed
