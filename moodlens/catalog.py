@@ -204,6 +204,10 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_comparison(spark, folder)
 
 
+def held_out_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    return models.held_out_confusion(spark, folder)
+
+
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_round_trip(spark, folder)
 
@@ -267,6 +271,10 @@ def labeller_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return audit.labeller_agreement(T.hand_labels(spark, folder))
 
 
+def labeller_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.labeller_accuracy(T.hand_labels(spark, folder))
+
+
 def labeller_workload(spark: SparkSession, folder: str) -> DataFrame:
     return audit.labeller_workload(T.hand_labels(spark, folder))
 

@@ -164,6 +164,31 @@ def labeller_agreement(hand_labels: DataFrame) -> DataFrame:
     )
 
 
+def labeller_accuracy(hand_labels: DataFrame) -> DataFrame:
+    """How each rater's kept labels compare with the majority of all raters.
+
+    Per labeller: ``n_labels`` kept labels and the share of them that are 1;
+    ``n_shared`` lines that two or more raters labelled and that have a
+    majority label; ``n_with_majority`` of those where this rater's label is
+    the majority label, and their ratio. A rater far below the others, or with
+    an unusual positive rate, is a candidate for retraining or review.
+    """
+    kept = kept_labels(hand_labels).select("log_id", "labeller", "label")
+    lines = consensus(kept).filter((F.col("n_raters") >= 2) & F.col("label").isNotNull()) \
+        .select("log_id", F.col("label").alias("majority"))
+    joined = kept.join(lines, "log_id", "left")
+    agg = joined.groupBy("labeller").agg(
+        F.count(F.lit(1)).alias("n_labels"),
+        F.avg("label").alias("positive_rate"),
+        F.count("majority").alias("n_shared"),
+        F.count_if(F.col("label") == F.col("majority")).alias("n_with_majority"),
+    )
+    return agg.select(
+        "labeller", "n_labels", "positive_rate", "n_shared", "n_with_majority",
+        ratio(F.col("n_with_majority"), F.col("n_shared")).alias("majority_agreement"),
+    )
+
+
 def labeller_workload(hand_labels: DataFrame) -> DataFrame:
     """Submissions per rater and UTC day: rows, distinct rows, lines, unusable."""
     rows = hand_labels.select(

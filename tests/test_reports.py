@@ -93,3 +93,12 @@ def test_svm_and_forest_reports(spark, folder):
     assert svm.count() == 1001 and svm.filter("bucket = -1").count() == 1
     trees = catalog.fit_forest_trees(spark, folder).collect()
     assert len(trees) == 100 and all(1 <= t.num_nodes and t.depth <= 5 for t in trees)
+
+
+def test_held_out_confusion_covers_every_held_out_row(spark, folder):
+    from moodlens.plans.store import trained_model
+
+    rows = catalog.held_out_confusion(spark, folder).collect()
+    for fam in ("lr", "rf", "svc"):
+        n_test = trained_model(spark, folder, fam)[1]["n_test"]
+        assert sum(r.n for r in rows if r.family == fam) == n_test
