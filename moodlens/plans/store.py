@@ -17,10 +17,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from moodlens.plans.pipeline import FeatureSpec
-from moodlens.plans.training import (
-    DEFAULT_CORPUS, TrainingResult, load_summary, save_summary, train_model,
-)
-from moodlens.session import new_run_dir, path_exists, work_root
+from moodlens.plans.training import DEFAULT_CORPUS, TrainingResult, train_model
+from moodlens.session import new_run_dir, work_root
+from moodlens.sources.models import latest_version, load_notes
 from moodlens.sources.tables import LABELLED_POSTS, labelled_posts, table_path
 
 _loaded: dict[str, tuple[PipelineModel, dict]] = {}
@@ -52,11 +51,10 @@ def train_and_store(spark: SparkSession, folder: str, family: str,
     base = model_dir(spark, folder, family, corpus, spec, seed)
     result = train_model(
         labelled_posts(spark, folder), family, corpus, seed,
-        model_path=f"{base}/model",
+        model_path=base,
         held_out_path=new_run_dir(spark, f"held-out-{family}"),
         spec=spec,
     )
-    save_summary(spark, result, f"{base}/summary")
     with _lock:
         _loaded[base] = (result.model, result.summary())
     return result
@@ -70,8 +68,9 @@ def trained_model(spark: SparkSession, folder: str, family: str,
     with _lock:
         if base in _loaded:
             return _loaded[base]
-    if path_exists(spark, f"{base}/model/metadata") and path_exists(spark, f"{base}/summary"):
-        pair = (PipelineModel.load(f"{base}/model"), load_summary(spark, f"{base}/summary"))
+    version = latest_version(spark, base)
+    if version is not None:
+        pair = (PipelineModel.load(version), load_notes(spark, version))
         with _lock:
             _loaded[base] = pair
         return pair

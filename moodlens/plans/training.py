@@ -15,7 +15,6 @@ are fitted inside every fold, so no fold's rows reach its own IDF or model.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -34,6 +33,7 @@ from moodlens.plans.pipeline import (
 )
 from moodlens.session import partitions_for_rows, path_exists
 from moodlens.sources.csv import write_held_out
+from moodlens.sources.models import is_folder, save_model
 
 DEFAULT_CORPUS = "cluster_posts"
 
@@ -66,6 +66,7 @@ class TrainingResult:
     n_used: int
     n_test: int
     rejected: dict = field(default_factory=dict)
+    version: str | None = None
 
     def summary(self) -> dict:
         return {
@@ -151,9 +152,8 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     spark = posts.sparkSession
     if held_out_path and path_exists(spark, held_out_path):
         raise FileExistsError(f"held-out output {held_out_path} already exists")
-    if model_path and path_exists(spark, model_path) \
-            and not path_exists(spark, model_path + "/metadata"):
-        raise FileExistsError(f"{model_path} exists and is not a saved model")
+    if model_path and path_exists(spark, model_path) and not is_folder(spark, model_path):
+        raise FileExistsError(f"{model_path} is a file, not a model folder")
 
     split = load_labelled_corpus(corpus_rows(posts, corpus))
     rejected = {r["reason"]: int(r["n"]) for r in
@@ -177,8 +177,6 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
         train_ready.unpersist()
 
     model = fitted_pipeline(prep, best_tail)
-    if model_path:
-        model.write().overwrite().save(model_path)
 
     held_out = predict(model, test).select("row_id", "text", "label", "prediction")
     scored = held_out.persist()
@@ -190,21 +188,14 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
         n_used = rows.count()
     finally:
         scored.unpersist()
-    return TrainingResult(family, corpus or "*", model, held_out, f1, candidates,
-                          n_used, n_test, rejected)
+    result = TrainingResult(family, corpus or "*", model, held_out, f1, candidates,
+                            n_used, n_test, rejected)
+    if model_path:
+        result.version = save_model(spark, model, model_path, result.summary())
+    return result
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply a fitted pipeline and drop its intermediate columns."""
     out = model.transform(df)
     return out.drop(*[c for c in INTERMEDIATE_COLS if c in out.columns and c not in df.columns])
-
-
-def save_summary(spark: SparkSession, result: TrainingResult, path: str) -> None:
-    """Store the job's figures next to the model as a one-row JSON table."""
-    spark.createDataFrame([(json.dumps(result.summary()),)], "summary string") \
-        .coalesce(1).write.mode("overwrite").text(path)
-
-
-def load_summary(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()[0])

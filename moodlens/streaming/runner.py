@@ -7,12 +7,15 @@ jobs should read files (or a log such as Kafka) and keep a checkpoint.
 
 Sinks: Spark's file sinks (exactly-once through their commit log), or
 ``foreachBatch`` writers that put each micro-batch in its own folder
-``batch_id=<n>`` with overwrite, so a batch retried after a failure replaces
-its earlier attempt instead of adding to it.
+``batch_id=<n>``. A batch is written to a fresh folder under ``_staging`` (which
+readers ignore) and then renamed into place; a batch that is already in place
+is not written again. A batch re-run after a failure or a restart therefore
+adds nothing, a half-written attempt is never read, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +82,44 @@ def run(writer: DataStreamWriter, checkpoint: str, run_ms: int | None = None,
     return query
 
 
+def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    s = jvm.org.apache.hadoop.fs.Path(src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))
+
+
 def batch_folder_writer(base: str, write: Callable[[DataFrame, str], None],
-                        skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``base/batch_id=<n>``."""
+                        skip_empty: bool = True,
+                        more: list[tuple[str, Callable[[DataFrame, str], None]]] | None = None
+                        ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function committing each micro-batch to ``base/batch_id=<n>``.
+
+    ``write(batch, path)`` must write to the new ``path`` it is given. ``more``
+    adds further (base, write) outputs for the same batch, each committed on
+    its own; the batch is cached while several outputs are written.
+    """
+    outputs = [(base, write)] + list(more or [])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
+        spark = batch.sparkSession
+        todo = [(b, w) for b, w in outputs if not path_exists(spark, f"{b}/batch_id={batch_id}")]
+        if not todo or (skip_empty and batch.isEmpty()):
             return
-        write(batch, f"{base}/batch_id={batch_id}")
+        if len(todo) > 1:
+            batch = batch.persist()
+        try:
+            for b, w in todo:
+                staging = f"{b}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+                w(batch, staging)
+                if not _rename(spark, staging, f"{b}/batch_id={batch_id}") and \
+                        not path_exists(spark, f"{b}/batch_id={batch_id}"):
+                    raise RuntimeError(f"could not commit micro-batch {batch_id} to {b}")
+        finally:
+            if len(todo) > 1:
+                batch.unpersist()
 
     return handle
 

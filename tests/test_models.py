@@ -7,7 +7,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from moodlens.operators import corpus
@@ -16,6 +15,7 @@ from moodlens.plans.training import (
     held_out_f1, param_grid, predict, train_model, weighted_f1_value,
 )
 from moodlens.sources.csv import HELD_OUT_SCHEMA, read_csv
+from moodlens.sources.models import latest_version, load_model, load_notes, save_model
 from moodlens.sources.tables import labelled_posts
 
 POS = ["happy", "great", "love", "sunny", "win", "fun"]
@@ -64,9 +64,10 @@ def test_linear_predictions_follow_the_margin(separable):
 def test_round_trip_changes_nothing(spark, separable):
     res = train_model(separable, SVC, corpus="fixture", parallelism=8)
     path = tempfile.mkdtemp(prefix="model-") + "/m"
-    res.model.write().overwrite().save(path)
-    res.model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    first = save_model(spark, res.model, path)
+    second = save_model(spark, res.model, path)
+    assert latest_version(spark, path) == second != first
+    loaded = load_model(spark, path)
     rows = corpus.accepted_rows(separable)
     a = predict(res.model, rows).select("row_id", "text", F.col("prediction").alias("a"))
     b = predict(loaded, a).select("row_id", "a", F.col("prediction").alias("b"))
@@ -107,6 +108,7 @@ def test_training_job_on_corpus(spark, tiny_dir):
     assert math.isclose(res.weighted_f1, held_out_f1(held))
     rejected = posts.filter("corpus = 'cluster_posts'").count() - acc.count()
     assert sum(res.rejected.values()) == rejected
-    assert PipelineModel.load(f"{base}/model") is not None
+    assert load_model(spark, f"{base}/model") is not None
+    assert load_notes(spark, latest_version(spark, f"{base}/model"))["n_test"] == res.n_test
     with pytest.raises(FileExistsError):
         train_model(posts, LR, held_out_path=f"{base}/held")
