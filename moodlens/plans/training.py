@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators.audit import confusion_counts
-from moodlens.operators.corpus import load_labelled_corpus, rejection_counts
+from moodlens.functions.labels import corpus_label
+from moodlens.operators.corpus import load_labelled_corpus, reject_reason
 from moodlens.operators.sampling import TEST, TRAIN, check_folds, fold_of, split_side
 from moodlens.plans.tuning import cross_validate
 from moodlens.plans.pipeline import (
@@ -155,15 +156,20 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     if model_path and path_exists(spark, model_path) and not is_folder(spark, model_path):
         raise FileExistsError(f"{model_path} is a file, not a model folder")
 
-    split = load_labelled_corpus(corpus_rows(posts, corpus))
-    rejected = {r["reason"]: int(r["n"]) for r in
-                rejection_counts(split.rejected).groupBy("reason").agg(F.sum("n").alias("n")).collect()}
-
-    rows = split.accepted.withColumn("side", split_side("text", seed))
+    source = corpus_rows(posts, corpus)
+    # One pass counts rejected rows by reason and accepted rows by side.
+    reason = reject_reason(F.col("text"), corpus_label("label"))
+    tally = source.select(
+        reason.alias("reason"),
+        F.when(reason.isNull(), split_side("text", seed)).alias("side"),
+    ).groupBy("reason", "side").count().collect()
+    rejected = {r["reason"]: int(r["count"]) for r in tally if r["reason"] is not None}
+    n_train = sum(int(r["count"]) for r in tally if r["side"] == TRAIN)
+
+    rows = load_labelled_corpus(source).accepted.withColumn("side", split_side("text", seed))
     train = rows.filter(F.col("side") == TRAIN).withColumn("fold", fold_of("text", seed, num_folds))
     test = rows.filter(F.col("side") == TEST)
 
-    n_train = train.count()
     train = train.repartition(partitions_for_rows(spark, n_train))
     if n_train > LARGE_TRAINING_ROWS:
         parallelism = min(parallelism, 2)
@@ -183,13 +189,13 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     try:
         if held_out_path:
             write_held_out(scored, held_out_path)
-        f1 = held_out_f1(scored)
-        n_test = scored.count()
-        n_used = rows.count()
+        c = confusion_counts(scored, []).first()
     finally:
         scored.unpersist()
+    n_test = 0 if c is None else int(c["n"])
+    f1 = 0.0 if c is None else weighted_f1_value(c["tp"], c["fp"], c["fn"], c["tn"])
     result = TrainingResult(family, corpus or "*", model, held_out, f1, candidates,
-                            n_used, n_test, rejected)
+                            n_train + n_test, n_test, rejected)
     if model_path:
         result.version = save_model(spark, model, model_path, result.summary())
     return result
