@@ -370,14 +370,14 @@ def write_labelled_sample(rows: DataFrame, path: str) -> None:
 
     Classes are written as ``0`` and ``1``.
     """
-    from moodlens.sources.csv import REFERENCE, write_csv
+    from moodlens.sources.csv import SPARK_DEFAULT, write_csv
 
     out = rows.select(
         "model", "time", "text",
         F.col("prediction").cast("int").alias("prediction"),
         F.col("label").cast("int").alias("label"),
     )
-    write_csv(out, path, dialect=REFERENCE, partition_by=["model"])
+    write_csv(out, path, dialect=SPARK_DEFAULT, partition_by=["model"])
 
 
 # ------------------------------------------------------------------- log profiles

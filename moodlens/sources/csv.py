@@ -2,7 +2,7 @@
 
 Two dialects are offered:
 
-* ``reference``: Spark's defaults, the layout older prediction logs were written
+* ``spark_default``: Spark's defaults, the layout older prediction logs were written
   in (backslash escape, edge white space trimmed on write, one record per line
   on read). It cannot carry every text unchanged.
 * ``lossless``: quotes escaped by doubling, every field quoted, white space kept,
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-REFERENCE = "reference"
+SPARK_DEFAULT = "spark_default"
 LOSSLESS = "lossless"
 
 # How the lossless dialect writes a null field. Spark's reader maps a quoted
@@ -27,7 +27,7 @@ LOSSLESS = "lossless"
 NULL_MARK = "\u0000\\N\u0000"
 
 _WRITE_OPTIONS = {
-    REFERENCE: {},
+    SPARK_DEFAULT: {},
     LOSSLESS: {
         "quote": '"',
         "escape": '"',
@@ -41,7 +41,7 @@ _WRITE_OPTIONS = {
 }
 
 _READ_OPTIONS = {
-    REFERENCE: {},
+    SPARK_DEFAULT: {},
     LOSSLESS: {
         "quote": '"',
         "escape": '"',

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodlens.operators import audit
 from moodlens.sources.csv import (
-    HELD_OUT_SCHEMA, REFERENCE, read_csv, read_labelled_csv, read_prediction_log, write_csv,
+    HELD_OUT_SCHEMA, SPARK_DEFAULT, read_csv, read_labelled_csv, read_prediction_log, write_csv,
     write_held_out,
 )
 
@@ -45,7 +45,7 @@ def _sample_rows(tp, fp, fn, tn):
     return [(f"{1704067200000 + 120000 * i} ms", f"message number {i}", p, y) for i, (p, y) in enumerate(pairs)]
 
 
-def test_labelled_samples_give_published_figures(spark):
+def test_labelled_samples_give_expected_figures(spark):
     d = tempfile.mkdtemp(prefix="labelled-sample-")
     lr = _sample_rows(60, 9, 14, 18)
     rf = _sample_rows(62, 22, 7, 10)
@@ -56,7 +56,7 @@ def test_labelled_samples_give_published_figures(spark):
         # CR CR LF line ends, as some logs were written.
         for t, text, p, y in rf:
             f.write(f"{t},\"\\@{text}\"\"\",{p},{y}\r\r\n")
-    df = read_prediction_log(spark, d, dialect=REFERENCE, with_label=True).withColumn(
+    df = read_prediction_log(spark, d, dialect=SPARK_DEFAULT, with_label=True).withColumn(
         "model", F.when(F.col("source_file").endswith("lr.csv"), "lr").otherwise("rf"))
     assert df.filter(F.col("label").isNull() | F.col("prediction").isNull()).count() == 0
     assert df.filter(F.col("batch_ms").isNull()).count() == 0

@@ -53,7 +53,7 @@ def posts(spark, texts):
         [(i, "c", t, "1") for i, t in enumerate(texts)], "row_id bigint, corpus string, text string, label string")
 
 
-def test_reference_hash_matches_fixture():
+def test_plain_hash_matches_known_buckets():
     assert {t: bucket(t, 1000) for t in EXPECTED_1000} == EXPECTED_1000
 
 

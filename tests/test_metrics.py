@@ -23,12 +23,12 @@ def scored(spark):
     return spark.createDataFrame(rows, "model string, label double, prediction double")
 
 
-def test_published_stream_figures(scored):
+def test_stream_figures_from_counts(scored):
     rep = {r.model: r for r in audit.binary_report(
         audit.confusion_counts(scored, ["model"])).collect()}
     lr, rf = rep["lr"], rep["rf"]
     assert (lr.tp, lr.fp, lr.fn, lr.tn) == (60, 9, 14, 18)
-    # Truncated to four places these equal the figures reported for the two samples.
+    # Truncated to four places: precision, recall, F1 and accuracy of the two count sets.
     trunc = lambda x: math.floor(x * 10_000) / 10_000
     assert [trunc(lr.f1), trunc(lr.precision), trunc(lr.recall), trunc(lr.accuracy)] == [0.8391, 0.8695, 0.8108, 0.7722]
     assert [trunc(rf.f1), trunc(rf.precision), trunc(rf.recall), trunc(rf.accuracy)] == [0.8104, 0.7380, 0.8985, 0.7128]
