@@ -1,9 +1,9 @@
 """Sources, sinks and run control for the streaming jobs.
 
 Sources: the message feed as a replayable file stream (Parquet files landed by
-the collector, picked up in file order) or a
-line-oriented socket, as a simple collector offers. A socket cannot replay after a failure, so production
-jobs should read files (or a log such as Kafka) and keep a checkpoint.
+the collector, picked up in file order) or a line-oriented socket, as a simple
+collector offers. A socket cannot replay after a failure, so production jobs
+should read files (or a log such as Kafka) and keep a checkpoint.
 
 Sinks: Spark's file sinks (exactly-once through their commit log), or
 ``foreachBatch`` writers that put each micro-batch in its own folder
