@@ -18,7 +18,7 @@ from moodlens.functions.text import code_point_length
 from moodlens.operators import audit, corpus, feed, features, sampling, textops
 from moodlens.plans import models, scoring
 from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec
-from moodlens.plans.store import train_and_store, trained_model
+from moodlens.plans.store import train_and_store, trained_model, trained_models
 from moodlens.plans.training import DEFAULT_CORPUS
 from moodlens.session import new_run_dir, spread
 from moodlens.sources import tables as T
@@ -416,7 +416,9 @@ def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_multi_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = {fam: trained_model(spark, folder, fam)[0] for fam in (LR, RF, SVC)}
+    families = (LR, RF, SVC)
+    fitted = {fam: m for fam, (m, _) in zip(
+        families, trained_models(spark, folder, [(fam, DEFAULT_CORPUS) for fam in families]))}
     out, ck = _dirs(spark, "stream-multi-scoring")
     return S.stream_multi_model_scoring(fitted, _spread_stream(spark, folder), out, ck)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -76,3 +77,16 @@ def trained_model(spark: SparkSession, folder: str, family: str,
         return pair
     result = train_and_store(spark, folder, family, corpus, spec, seed)
     return result.model, result.summary()
+
+
+def trained_models(spark: SparkSession, folder: str, wanted: list[tuple[str, str | None]],
+                   spec: FeatureSpec = FeatureSpec(), seed: int = 42) -> list[tuple[PipelineModel, dict]]:
+    """``trained_model`` for several (family, corpus) pairs, trained side by side.
+
+    Each training job is a chain of short distributed fits that leaves cores
+    idle between jobs; running the missing ones at once fills them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        futures = [pool.submit(trained_model, spark, folder, fam, corpus, spec, seed)
+                   for fam, corpus in wanted]
+        return [f.result() for f in futures]
