@@ -52,9 +52,9 @@ def load_labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     split = corpus.load_labelled_corpus(posts)
     quarantine = new_run_dir(spark, "corpus-quarantine")
     split.rejected.write.mode("errorifexists").parquet(quarantine)
-    counts = spark.read.parquet(quarantine).groupBy("reason").count().collect()
-    log.info("corpus rows rejected: %s (quarantine %s)",
-             {r["reason"]: r["count"] for r in counts}, quarantine)
+    counts = corpus.rejection_counts(spark.read.parquet(quarantine)).collect()
+    log.info("corpus rows rejected per corpus and reason: %s (quarantine %s)",
+             {(r["corpus"], r["reason"]): r["n"] for r in counts}, quarantine)
     return split.accepted
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.text import code_point_length, text_tokens, trim_edges
 from moodlens.functions.timefmt import (
-    batch_end, batch_end_ms, batch_stamp, readable_utc, utc_date, utc_hour,
+    batch_end, readable_utc, utc_date, utc_hour,
 )
 from moodlens.operators.topk import top_k_per_group
 
@@ -33,11 +33,6 @@ def readable_batch_time(feed: DataFrame) -> DataFrame:
     ).withColumn("batch_text", readable_utc("batch_end"))
 
 
-def with_batch_stamp(feed: DataFrame) -> DataFrame:
-    """Adds ``time`` = ``'<batch end ms> ms'`` from the arrival time."""
-    return feed.withColumn("time", batch_stamp(batch_end_ms("arrived_at")))
-
-
 def stream_line_quality(feed: DataFrame) -> DataFrame:
     """Blank, control-character, CR-terminated and overlong lines per UTC day."""
     v = F.col("value")

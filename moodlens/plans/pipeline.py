@@ -16,7 +16,7 @@ scores tables, streams and held-out rows with identical preparation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
@@ -74,13 +74,11 @@ class FeatureSpec:
 
 @dataclass
 class Stages:
-    """The fitted-free stages of one pipeline, kept to address grid parameters."""
+    """The unfitted hashing, IDF and classifier stages, kept to address grid parameters."""
 
-    prep: list[Transformer]
     hashing: HashingTF
     idf: IDF
     classifier: object
-    extra: dict = field(default_factory=dict)
 
 
 def prep_stages(spec: FeatureSpec = FeatureSpec()) -> tuple[list[Transformer], str]:
@@ -121,7 +119,7 @@ def feature_model_stages(terms_col: str, family: str, seed: int = 42) -> Stages:
     """Hashing, IDF and classifier: the stages fitted per candidate and fold."""
     hashing = HashingTF(inputCol=terms_col, outputCol="rawFeatures", numFeatures=1000)
     idf = IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=0)
-    return Stages(prep=[], hashing=hashing, idf=idf, classifier=make_classifier(family, seed))
+    return Stages(hashing=hashing, idf=idf, classifier=make_classifier(family, seed))
 
 
 def fitted_pipeline(prep: list[Transformer], fitted_tail: PipelineModel) -> PipelineModel:

@@ -57,6 +57,13 @@ def test_clean_stream_equals_batch_and_restart_adds_nothing(spark, replay_dir, o
     assert again.count() == batch.count()
 
 
+def test_late_messages_stream_equals_batch(spark, replay_dir, odd_dir):
+    out, ck = _dirs()
+    got = S.stream_late_messages(_stream(spark, replay_dir), out, ck)
+    want = feed.late_messages(stream_messages(spark, odd_dir))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
 def test_ingest_keeps_every_row(spark, replay_dir, odd_dir):
     out, ck = _dirs()
     got = S.ingest_message_stream(_stream(spark, replay_dir), out, ck)
