@@ -170,7 +170,7 @@ def test_multi_model_columns_equal_single(spark, replay_dir, tiny_model):
 def test_socket_scoring_is_declared_without_connecting(spark, tiny_model):
     df = socket_stream(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
-    writer = S.socket_scoring_writer(tiny_model, df, tempfile.mkdtemp(prefix="socket-log-"))
+    writer = S.line_scoring_writer(tiny_model, df, tempfile.mkdtemp(prefix="socket-log-"))
     assert isinstance(writer, DataStreamWriter)
 
 
