@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.text import code_point_length
 from moodlens.operators import audit, corpus, feed, features, sampling, textops
+from moodlens.operators.labelstore import LabelStore
 from moodlens.plans import models, scoring
 from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec
 from moodlens.plans.store import train_and_store, trained_model, trained_models
@@ -252,8 +253,7 @@ def prediction_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hand_label_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    from moodlens.operators.labelstore import LabelStore
-
+    """Upsert the submissions into a new persistent label table; its current view."""
     store = LabelStore(spark, new_run_dir(spark, "hand-label-table"))
     store.upsert(T.hand_labels(spark, folder))
     return store.current()
