@@ -111,6 +111,18 @@ def test_partial_aggregates_equal_batch(spark, replay_dir, odd_dir):
     assert S.stream_author_hourly_counts(_stream(spark, replay_dir), out, ck).count() == want.count()
 
 
+def test_approximate_hourly_counts_close_to_exact(spark, replay_dir, odd_dir):
+    out, ck = _dirs()
+    got = {(r.author, r.hour): r for r in
+           S.stream_author_hourly_counts_approx(_stream(spark, replay_dir), out, ck).collect()}
+    want = {(r.author, r.hour): r for r in
+            feed.stream_author_hourly_counts(stream_messages(spark, odd_dir)).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k].n_rows == w.n_rows
+        assert abs(got[k].n_ids - w.n_ids) <= max(1, 0.05 * w.n_ids)
+
+
 def test_sent_windows_within_bounds(spark, replay_dir, odd_dir):
     out, ck = _dirs()
     got = {r.window_start: r.n for r in S.stream_sent_time_windows(_stream(spark, replay_dir), out, ck).collect()}
