@@ -1,6 +1,6 @@
 -- Lines, valid and positive predictions per model and batch.
 WITH p AS (
-  SELECT model, CASE WHEN regexp_matches(regexp_replace(batch_time, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[0-9]+ ms$') THEN TRY_CAST(regexp_extract(regexp_replace(batch_time, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^([0-9]+) ms$', 1) AS BIGINT) END AS batch_ms, CASE WHEN regexp_matches(regexp_replace(prediction, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CASE WHEN TRY_CAST(regexp_replace(prediction, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) = 0 THEN 0.0 WHEN TRY_CAST(regexp_replace(prediction, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) = 1 THEN 1.0 END END AS prediction FROM prediction_log
+  SELECT model, CASE WHEN regexp_matches(regexp_replace(batch_time, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[0-9]+ ms$') THEN TRY_CAST(regexp_extract(regexp_replace(batch_time, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^([0-9]+) ms$', 1) AS BIGINT) END AS batch_ms, CASE WHEN regexp_matches(regexp_replace(prediction, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CASE WHEN TRY_CAST(regexp_replace(prediction, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) = 0 THEN 0.0::DOUBLE WHEN TRY_CAST(regexp_replace(prediction, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) = 1 THEN 1.0::DOUBLE END END AS prediction FROM prediction_log
 )
 SELECT model, batch_ms, timezone('UTC', epoch_ms(batch_ms)) AS batch_ts, count(*) AS n_lines,
        count(prediction) AS n_valid, count(*) FILTER (WHERE prediction = 1.0) AS n_positive
