@@ -165,8 +165,9 @@ def hash_bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def _train(spark: SparkSession, folder: str, family: str,
            spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     result = train_and_store(spark, folder, family, DEFAULT_CORPUS, spec)
-    log.info("%s (%s) held-out weighted F1 %.4f on %d rows; rejected %s",
-             family, spec.variant, result.weighted_f1, result.n_test, result.rejected)
+    log.info("%s (%s) held-out weighted F1 %.4f (majority baseline %.4f) on %d rows; "
+             "rejected %s", family, spec.variant, result.weighted_f1, result.baseline_f1,
+             result.n_test, result.rejected)
     return result.held_out
 
 

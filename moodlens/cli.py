@@ -47,7 +47,8 @@ def cmd_train(spark: SparkSession, args) -> None:
     result = train_model(posts, args.family, corpus=args.corpus, seed=args.seed,
                          model_path=args.model, held_out_path=args.predictions)
     print(f"{args.family} held-out weighted F1: {result.weighted_f1:.4f} "
-          f"({result.n_test} held-out rows; rejected {result.rejected})")
+          f"(always-majority baseline {result.baseline_f1:.4f}; "
+          f"{result.n_test} held-out rows; rejected {result.rejected})")
 
 
 def cmd_score_stream(spark: SparkSession, args) -> None:

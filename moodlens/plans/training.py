@@ -67,12 +67,14 @@ class TrainingResult:
     n_used: int
     n_test: int
     rejected: dict = field(default_factory=dict)
+    baseline_f1: float = 0.0
     version: str | None = None
 
     def summary(self) -> dict:
         return {
             "family": self.family, "corpus": self.corpus,
-            "weighted_f1": self.weighted_f1, "n_used": self.n_used, "n_test": self.n_test,
+            "weighted_f1": self.weighted_f1, "baseline_f1": self.baseline_f1,
+            "n_used": self.n_used, "n_test": self.n_test,
             "rejected": self.rejected,
             "candidates": [c.__dict__ for c in self.candidates],
         }
@@ -112,6 +114,19 @@ def weighted_f1_value(tp: int, fp: int, fn: int, tn: int) -> float:
     return ((tp + fn) * f1(tp, fp, fn) + (tn + fp) * f1(tn, fn, fp)) / n
 
 
+def majority_baseline_f1(by_side: dict) -> float:
+    """Held-out weighted F1 of always predicting the training majority (1.0 on a tie).
+
+    ``by_side`` maps (side, label) to row counts.
+    """
+    train_pos = by_side.get((TRAIN, 1.0), 0)
+    train_neg = by_side.get((TRAIN, 0.0), 0)
+    pos, neg = by_side.get((TEST, 1.0), 0), by_side.get((TEST, 0.0), 0)
+    if train_pos >= train_neg:
+        return weighted_f1_value(pos, neg, 0, 0)
+    return weighted_f1_value(0, 0, pos, neg)
+
+
 def held_out_f1(predictions: DataFrame) -> float:
     """Weighted F1 of ``label`` against ``prediction``, from one aggregate."""
     c = confusion_counts(predictions, []).first()
@@ -162,9 +177,17 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     tally = source.select(
         reason.alias("reason"),
         F.when(reason.isNull(), split_side("text", seed)).alias("side"),
-    ).groupBy("reason", "side").count().collect()
-    rejected = {r["reason"]: int(r["count"]) for r in tally if r["reason"] is not None}
-    n_train = sum(int(r["count"]) for r in tally if r["side"] == TRAIN)
+        F.when(reason.isNull(), corpus_label("label")).alias("label"),
+    ).groupBy("reason", "side", "label").count().collect()
+    rejected = {}
+    by_side = {}
+    for r in tally:
+        if r["reason"] is not None:
+            rejected[r["reason"]] = rejected.get(r["reason"], 0) + int(r["count"])
+        else:
+            by_side[(r["side"], r["label"])] = int(r["count"])
+    n_train = by_side.get((TRAIN, 0.0), 0) + by_side.get((TRAIN, 1.0), 0)
+    baseline = majority_baseline_f1(by_side)
 
     rows = load_labelled_corpus(source).accepted.withColumn("side", split_side("text", seed))
     train = rows.filter(F.col("side") == TRAIN).withColumn("fold", fold_of("text", seed, num_folds))
@@ -195,7 +218,7 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     n_test = 0 if c is None else int(c["n"])
     f1 = 0.0 if c is None else weighted_f1_value(c["tp"], c["fp"], c["fn"], c["tn"])
     result = TrainingResult(family, corpus or "*", model, held_out, f1, candidates,
-                            n_train + n_test, n_test, rejected)
+                            n_train + n_test, n_test, rejected, baseline_f1=baseline)
     if model_path:
         result.version = save_model(spark, model, model_path, result.summary())
     return result

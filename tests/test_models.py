@@ -105,6 +105,7 @@ def test_training_job_on_corpus(spark, tiny_dir):
     maj_pos = tr >= 0.5
     base_f1 = weighted_f1_value(c.p, c.n - c.p, 0, 0) if maj_pos else weighted_f1_value(0, 0, c.p, c.n - c.p)
     assert res.weighted_f1 >= base_f1 - 1e-12
+    assert math.isclose(res.baseline_f1, base_f1)
     assert math.isclose(res.weighted_f1, held_out_f1(held))
     rejected = posts.filter("corpus = 'cluster_posts'").count() - acc.count()
     assert sum(res.rejected.values()) == rejected
