@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import text_tokens
-from moodlens.functions.vectors import struct_entries, vector_entries, vector_struct
+from moodlens.functions.vectors import struct_entries, vector_struct
 
 # Feature widths searched by the trainers' grid.
 GRID_WIDTHS = (10, 100, 1000)

@@ -8,7 +8,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
