@@ -15,6 +15,7 @@ adds nothing, a half-written attempt is never read, and nothing is deleted.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -51,6 +52,37 @@ def feed_stream(spark: SparkSession, folder: str,
     return parquet_stream(spark, table_path(folder, STREAM_MESSAGES), max_files_per_trigger)
 
 
+def land_in_arrival_order(feed: DataFrame, folder: str, pieces: int = 8,
+                          time_col: str = "arrived_at") -> str:
+    """Write a stored feed as ``pieces`` Parquet files of consecutive arrival ranges.
+
+    The files get modification times in arrival order, so a file stream with
+    ``maxFilesPerTrigger=1`` over ``folder`` replays the feed in arrival order,
+    one range per micro-batch, as a collector landing files would deliver it.
+    ``folder`` must be new; only files written here are touched.
+    """
+    spark = feed.sparkSession
+    feed.repartitionByRange(pieces, time_col).write.mode("errorifexists").parquet(folder)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted(
+        (st.getPath() for st in fs.listStatus(root)
+         if st.getPath().getName().startswith("part-")),
+        key=lambda p: p.getName(),
+    )
+    start = int(time.time() * 1000) - 1000 * len(parts)
+    for i, path in enumerate(parts):
+        fs.setTimes(path, start + 1000 * i, -1)
+    return folder
+
+
+def replayed_feed(feed: DataFrame, folder: str, pieces: int = 8) -> DataFrame:
+    """A stored feed landed in arrival order and read back as a file stream."""
+    land_in_arrival_order(feed, folder, pieces)
+    return parquet_stream(feed.sparkSession, folder, max_files_per_trigger=1)
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP feed as a stream with one column ``value``."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()

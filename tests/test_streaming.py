@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,22 +17,25 @@ from moodlens.plans.pipeline import LR, feature_model_stages, fitted_pipeline, p
 from moodlens.plans.scoring import score_messages
 from moodlens.sources.tables import stream_messages, table_path
 from moodlens.streaming import jobs as S
-from moodlens.streaming.runner import parquet_stream, socket_stream
+from moodlens.streaming.runner import land_in_arrival_order, parquet_stream, socket_stream
 
 
 @pytest.fixture(scope="module")
-def replay_dir(odd_dir):
-    """The odd feed split into six files by arrival time, oldest file first."""
-    table = pq.read_table(table_path(odd_dir, "stream_messages")).to_pandas()
-    table = table.sort_values("arrived_at", kind="stable")
-    d = tempfile.mkdtemp(prefix="feed-replay-")
-    n = len(table)
-    for i in range(6):
-        part = table.iloc[i * n // 6:(i + 1) * n // 6]
-        path = os.path.join(d, f"part-{i}.parquet")
-        part.to_parquet(path, index=False)
-        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    return d
+def replay_dir(spark, odd_dir):
+    """The odd feed landed as six files of consecutive arrival ranges."""
+    folder = tempfile.mkdtemp(prefix="feed-replay-") + "/landed"
+    return land_in_arrival_order(stream_messages(spark, odd_dir), folder, pieces=6)
+
+
+def test_landed_files_follow_arrival_order(spark, replay_dir):
+    names = sorted(n for n in os.listdir(replay_dir) if n.startswith("part-"))
+    assert len(names) == 6
+    mtimes = [os.path.getmtime(os.path.join(replay_dir, n)) for n in names]
+    assert mtimes == sorted(mtimes) and len(set(mtimes)) == 6
+    ranges = [spark.read.parquet(os.path.join(replay_dir, n)).agg(
+        F.min("arrived_at"), F.max("arrived_at")).first() for n in names]
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
 
 
 def _dirs():
