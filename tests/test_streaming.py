@@ -15,6 +15,7 @@ from moodlens.functions.timefmt import batch_end, batch_end_ms, batch_stamp
 from moodlens.operators import feed
 from moodlens.plans.pipeline import LR, feature_model_stages, fitted_pipeline, prep_stages, tail_pipeline
 from moodlens.plans.scoring import score_messages
+from moodlens.sources.csv import read_csv
 from moodlens.sources.tables import stream_messages, table_path
 from moodlens.streaming import jobs as S
 from moodlens.streaming.runner import land_in_arrival_order, parquet_stream, socket_stream
@@ -180,6 +181,23 @@ def test_multi_model_columns_equal_single(spark, replay_dir, tiny_model):
     assert got.filter(F.col("prediction_a").isNull()).count() == 0
 
 
+def test_multi_model_logs_one_csv_per_model(spark, replay_dir, tiny_model):
+    base = tempfile.mkdtemp(prefix="multi-logs-")
+    logs = {"a": f"{base}/log-a", "b": f"{base}/log-b"}
+    got = S.stream_multi_model_scoring({"a": tiny_model, "b": tiny_model}, _stream(spark, replay_dir),
+                                       f"{base}/table", f"{base}/ck", log_paths=logs)
+    n = got.count()
+    for path in logs.values():
+        log = read_csv(spark, path, "time string, text string, prediction double") \
+            .select("time", "text", "prediction")
+        assert log.count() == n
+        assert sorted(log.collect(), key=str) == sorted(
+            got.select("time", "text", F.col("prediction_a").alias("prediction")).collect(), key=str)
+    S.stream_multi_model_scoring({"a": tiny_model, "b": tiny_model}, _stream(spark, replay_dir),
+                                 f"{base}/table", f"{base}/ck", log_paths=logs)
+    assert read_csv(spark, logs["a"], "time string, text string, prediction double").count() == n
+
+
 def test_socket_scoring_is_declared_without_connecting(spark, tiny_model):
     df = socket_stream(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
