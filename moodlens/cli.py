@@ -20,7 +20,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.plans.pipeline import FAMILIES
+from moodlens.operators.textops import stop_word_list
+from moodlens.plans.pipeline import FAMILIES, FeatureSpec
 from moodlens.plans.scoring import score_table_batch
 from moodlens.plans.training import train_model
 from moodlens.sources.csv import read_labelled_csv
@@ -42,10 +43,25 @@ def read_corpus(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     return df
 
 
+def feature_spec(spark: SparkSession, args) -> FeatureSpec:
+    """Tokens only, tokens plus n-grams, or tokens without a stop-word list."""
+    if args.stop_words:
+        lines = spark.read.text(args.stop_words).select(
+            F.col("value").alias("word"), F.lit("en").alias("lang"))
+        words = stop_word_list(lines)
+        if words is None:
+            raise SystemExit("stop-word list too long to embed in a model")
+        return FeatureSpec(stop_words=tuple(words))
+    if args.ngram:
+        return FeatureSpec(ngram=args.ngram)
+    return FeatureSpec()
+
+
 def cmd_train(spark: SparkSession, args) -> None:
     posts = read_corpus(spark, args.input, args.format)
     result = train_model(posts, args.family, corpus=args.corpus, seed=args.seed,
-                         model_path=args.model, held_out_path=args.predictions)
+                         model_path=args.model, held_out_path=args.predictions,
+                         spec=feature_spec(spark, args))
     print(f"{args.family} held-out weighted F1: {result.weighted_f1:.4f} "
           f"(always-majority baseline {result.baseline_f1:.4f}; "
           f"{result.n_test} held-out rows; rejected {result.rejected})")
@@ -86,6 +102,9 @@ def parser() -> argparse.ArgumentParser:
     t.add_argument("--predictions", required=True, help="held-out CSV folder; must not exist")
     t.add_argument("--corpus", default=None, help="train on this corpus only")
     t.add_argument("--seed", type=int, default=42)
+    extra = t.add_mutually_exclusive_group()
+    extra.add_argument("--ngram", type=int, help="also hash word n-grams of this length")
+    extra.add_argument("--stop-words", help="text file of stop words, one per line")
     s = sub.add_parser("score-stream", help="score a line stream in two-minute batches")
     s.add_argument("--model", required=True)
     src = s.add_mutually_exclusive_group(required=True)

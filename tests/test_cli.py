@@ -47,3 +47,21 @@ def test_train_then_score(spark):
     cli.main(["score-table", "--model", f"{d}/model", "--input", f"{d}/feed",
               "--output", f"{d}/scored"], spark=spark)
     assert spark.read.parquet(f"{d}/scored").count() == 2
+
+
+def test_train_with_stop_words(spark):
+    # Made-up posts and a made-up stop-word list.
+    d = tempfile.mkdtemp(prefix="cli-sw-")
+    with open(os.path.join(d, "posts.csv"), "w") as f:
+        f.write("text,label\n")
+        for i in range(120):
+            f.write(f"the day was {'great' if i % 2 else 'awful'} {i},{i % 2}\n")
+    with open(os.path.join(d, "stop.txt"), "w") as f:
+        f.write("the\nwas\ndon't\n")
+    cli.main(["train", "--family", "lr", "--input", f"{d}/posts.csv", "--model", f"{d}/model",
+              "--predictions", f"{d}/held-out", "--stop-words", f"{d}/stop.txt"], spark=spark)
+    from moodlens.sources.models import load_model
+
+    stages = load_model(spark, f"{d}/model").stages
+    remover = [s for s in stages if type(s).__name__ == "StopWordsRemover"]
+    assert remover and sorted(remover[0].getStopWords()) == ["dont", "the", "was"]
