@@ -153,9 +153,11 @@ def conflicting_corpus_labels(accepted: DataFrame) -> DataFrame:
 
 def top_terms_by_class(accepted: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` tokens found in most rows of each (corpus, class)."""
+    # explode_outer: a plain explode makes the optimizer add a "has tokens"
+    # filter that repeats the whole tokenizing expression at the scan.
     doc_tokens = accepted.select(
-        "corpus", "label", F.explode(F.array_distinct(text_tokens("text"))).alias("token")
-    ).filter(F.col("token") != "")
+        "corpus", "label", F.explode_outer(F.array_distinct(text_tokens("text"))).alias("token")
+    ).filter(F.col("token").isNotNull() & (F.col("token") != ""))
     df = doc_tokens.groupBy("corpus", "label", "token").agg(F.count(F.lit(1)).alias("df"))
     ranked = top_k_per_group(
         df, ["corpus", "label"], [F.col("df").desc(), F.col("token").asc()], k

@@ -83,7 +83,10 @@ def hash_bucket_collisions(posts: DataFrame, widths=GRID_WIDTHS) -> DataFrame:
     The vocabulary is computed once; each token is hashed at every width in
     the same pass and the (width, bucket) pairs are counted together.
     """
-    vocab = with_tokens(posts).select(F.explode("tokens").alias("token")).distinct()
+    # explode_outer: a plain explode makes the optimizer add a "has tokens"
+    # filter that repeats the whole tokenizing expression at the scan.
+    vocab = with_tokens(posts).select(F.explode_outer("tokens").alias("token")) \
+        .filter(F.col("token").isNotNull()).distinct()
     hashed = vocab.select(F.array("token").alias("one"))
     for w in widths:
         hashed = HashingTF(inputCol="one", outputCol=f"v{w}", numFeatures=w).transform(hashed)

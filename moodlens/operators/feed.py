@@ -131,10 +131,12 @@ def top_terms_daily(feed: DataFrame, k: int = 20) -> DataFrame:
     Counts are exact: each task pre-aggregates its (day, token) pairs before
     the shuffle, and only each task's best ``k`` per day reach the final rank.
     """
+    # explode_outer: a plain explode makes the optimizer add a "has tokens"
+    # filter that repeats the whole tokenizing expression at the scan.
     toks = feed.select(
         utc_date("arrived_at").alias("day"),
-        F.explode(F.array_distinct(text_tokens("value"))).alias("token"),
-    ).filter(F.col("token") != "")
+        F.explode_outer(F.array_distinct(text_tokens("value"))).alias("token"),
+    ).filter(F.col("token").isNotNull() & (F.col("token") != ""))
     df = toks.groupBy("day", "token").agg(F.count(F.lit(1)).alias("df"))
     top = top_k_per_group(df, ["day"], [F.col("df").desc(), F.col("token").asc()], k)
     return top.select("day", F.col("rank").cast("int"), "token", "df")
