@@ -46,3 +46,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_null_author_filter_reaches_the_scan(spark, small_dir):
     plan = plan_of(catalog.stream_top_authors_daily(spark, small_dir))
     assert "PushedFilters: [IsNotNull(author)]" in plan
+
+
+@pytest.mark.parametrize("name", ["top_terms_by_class", "approx_top_terms", "hash_bucket_collisions"])
+def test_tokenizing_is_not_repeated_in_an_inferred_filter(spark, small_dir, name):
+    # A plain explode lets the optimizer add "size(tokens) > 0" below the
+    # explode, copying the whole tokenizing expression into a scan filter.
+    plan = plan_of(getattr(catalog, name)(spark, small_dir))
+    assert "size(CASE WHEN" not in plan
