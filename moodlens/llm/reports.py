@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from moodlens.llm.decontamination import benchmark_passages
 from moodlens.llm.near_duplicates import near_duplicates
 from moodlens.llm.packing import pack_documents
+from moodlens.llm.pii import EXACT, find_personal_data, listed
 from moodlens.llm.quality_rules import apply_quality_rules
 from moodlens.llm.sharding import shard_documents
 from moodlens.llm.token_counts import count_tokens
+from moodlens.llm.toxicity import with_toxicity
 from moodlens.sources.tables import read_table
 
 
@@ -48,3 +50,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates(documents(spark, folder))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the exact spans, and all spans."""
+    exact = F.col("pii.exact")
+    count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long")
+    return find_personal_data(documents(spark, folder)).select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in EXACT),
+        F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"), listed(F.col("pii.all")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of others."""
+    return with_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))

@@ -57,7 +57,8 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 class Words:
     """The words of several texts: ``start`` and ``end`` in ``data``, ``doc`` and ``hash``."""
 
-    def __init__(self, texts: Iterable[str | None], lower: bool = False) -> None:
+    def __init__(self, texts: Iterable[str | None], lower: bool = False, breaks: np.ndarray = SPACE) -> None:
+        """``breaks`` says for each byte value whether it parts words; it must part them at line breaks."""
         parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         self.data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
         if lower:
@@ -65,7 +66,7 @@ class Words:
         sizes = np.array([len(p) + 1 for p in parts], np.int64)
         #: where each text starts in ``data``; a line break follows each text
         self.text_start = np.concatenate(([0], np.cumsum(sizes)))
-        space = SPACE[self.data]
+        space = breaks[self.data]
         edge = np.flatnonzero(np.diff(np.concatenate(([True], space)).astype(np.int8)))
         self.start, self.end = edge[0::2], edge[1::2]
         self.doc = np.searchsorted(self.text_start, self.start, "right") - 1
