@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.components import components
+from moodlens.llm.storage import stored
 from moodlens.llm.words import U64, Words, mix, slices
-from moodlens.session import work_root
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -31,8 +31,10 @@ _BIN_START = np.arange(BINS, dtype=U64) << _BIN_SHIFT
 #: for each bin the sequence of bins it borrows from while they are empty too
 _DONORS = (mix(np.arange(BINS * 64, dtype=U64) + U64(1)) % U64(BINS)).astype(np.int64).reshape(64, BINS)
 _BAND = mix(np.arange(BANDS, dtype=U64) + U64(7))
+#: rounds of further centres in buckets that still hold several groups
+MORE_ROUNDS = 3
 #: each turns the order of the nodes into another, to draw other centres
-_ORDERS = [0, *(int(x) >> 1 for x in mix(np.arange(32, dtype=U64) + U64(99)))]
+_ORDERS = [0, *(int(x) >> 1 for x in mix(np.arange(MORE_ROUNDS + 1, dtype=U64) + U64(99)))]
 MORE_CENTRES = 4
 
 
@@ -121,16 +123,23 @@ def _stars(buckets: DataFrame, order: int) -> DataFrame:
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those pairs whose full shingle sets are similar enough."""
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _sets(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The full shingle sets of all nodes that share a bucket with another."""
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
+    wanted = (buckets.join(shared, "bucket").select("node").distinct()
               .join(nodes.select("node", "set_key", "first_id"), "node"))
     sets = (docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("node", "set_key", "text")
             .mapInPandas(_sets_of, "node long, shingles binary")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+    return stored(sets, "shingle-sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs whose full shingle sets are similar enough."""
+    links = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
             .mapInPandas(_confirm, "a long, b long"))
+    return stored(links, "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,26 +153,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     name, and is kept where no row of the group has one.
 
     Sets of similarity 0.75 share a bucket with a probability above 0.9999. In
-    buckets of more than four members, further centres are drawn as long as
-    that finds new links.
+    buckets of more than four members that still hold several groups, further
+    centres are drawn for up to three rounds while that finds new links.
     """
-    work_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    prints = docs.mapInPandas(
-        _describe, f"doc_id {id_type}, n_shingles long, set_key binary, bands array<long>").checkpoint()
+    prints = stored(docs.mapInPandas(
+        _describe, f"doc_id {id_type}, n_shingles long, set_key binary, bands array<long>"), "signatures")
     first = prints.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    nodes = first.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    nodes = stored(first.withColumn("node", F.monotonically_increasing_id()), "nodes")
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    links = _linked(_stars(buckets, 0), docs, nodes).checkpoint()
+    sets = _sets(docs, nodes, buckets)
+    links = _linked(_stars(buckets, 0), sets)
     names = components(links)
-    for order in _ORDERS[1:-1]:
+    for order in _ORDERS[1:-1]:  # each round draws other centres
         named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = (named.groupBy("bucket")
                  .agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
                  .filter(f"members > {MORE_CENTRES} and lo < hi").select("bucket"))
-        left = named.join(mixed, "bucket").select("bucket", "node", "component").checkpoint()
+        left = stored(named.join(mixed, "bucket").select("bucket", "node", "component"), "mixed-buckets")
         if left.isEmpty():
             break
         of = left.select("node", "component").distinct()
@@ -171,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .join(of.select(F.col("node").alias("a"), F.col("component").alias("name_a")), "a")
                  .join(of.select(F.col("node").alias("b"), F.col("component").alias("name_b")), "b")
                  .filter("name_a != name_b").select("a", "b"))
-        new = _linked(pairs, docs, nodes).checkpoint()
+        new = _linked(pairs, sets)
         if new.isEmpty():
             break
         links = links.union(new)

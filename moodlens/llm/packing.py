@@ -232,8 +232,9 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capaci
         key = runs[:, 0] << 44 | runs[:, 1]
         for frame in frames:
             if len(frame):
-                at = runs[np.searchsorted(key, frame["length"] << 44 | frame["number"], "right") - 1]
-                inside = frame["number"].to_numpy() - at[:, 1]
+                length, number = frame["length"].to_numpy(), frame["number"].to_numpy()
+                at = runs[np.searchsorted(key, length << 44 | number, "right") - 1]
+                inside = number - at[:, 1]
                 yield frame.drop(columns="number").assign(
                     sequence_id=at[:, 3] + inside // at[:, 5],
                     offset=at[:, 4] + inside % at[:, 5] * at[:, 0])

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.llm.decontamination import benchmark_passages
+from moodlens.llm.importance import resample_good
 from moodlens.llm.near_duplicates import near_duplicates
 from moodlens.llm.packing import pack_documents
 from moodlens.llm.pii import EXACT, find_personal_data, listed
 from moodlens.llm.quality_rules import apply_quality_rules
 from moodlens.llm.sharding import shard_documents
+from moodlens.llm.suffix_dedup import remove_repeated_passages
 from moodlens.llm.token_counts import count_tokens
 from moodlens.llm.toxicity import with_toxicity
 from moodlens.sources.tables import read_table
@@ -64,3 +66,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from the labels of others."""
     return with_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a resampling towards good ones keeps."""
+    return resample_good(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur more than once."""
+    return remove_repeated_passages(documents(spark, folder))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.words import U64, Words, mix, run_hashes, slices
@@ -157,16 +157,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return docs.withColumn(name, F.pandas_udf(score, "double")(F.col(text_col)))
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a label only serves to test scores: crc32 of the id as text leaves 1 when divided by 3."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def with_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   threshold: float = 0.7) -> DataFrame:
     """Score every document, learning from two thirds of ``labels``.
 
-    Rows for which crc32 of the id as text leaves 1 when divided by 3 are held
-    out: their labels are never read. Returns ``doc_id``, ``held_out``,
+    Labels for which ``is_held_out`` holds are never learned from. Returns ``doc_id``, ``held_out``,
     ``score`` and ``predicted`` (1 from ``threshold`` on).
     """
     work_root(docs.sparkSession)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    held_out = is_held_out(F.col("doc_id"))
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     model = train_toxicity(docs, labels.filter(~held_out))
     return score_toxicity(docs, model).select(
