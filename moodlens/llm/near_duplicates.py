@@ -34,8 +34,9 @@ _BAND = mix(np.arange(BANDS, dtype=U64) + U64(7))
 #: rounds of further centres in buckets that still hold several groups
 MORE_ROUNDS = 3
 #: each turns the order of the nodes into another, to draw other centres
-_ORDERS = [0, *(int(x) >> 1 for x in mix(np.arange(MORE_ROUNDS + 1, dtype=U64) + U64(99)))]
-MORE_CENTRES = 4
+_ORDERS = [0, *(int(x) >> 1 for x in mix(np.arange(MORE_ROUNDS, dtype=U64) + U64(99)))]
+#: two centres compare all members of a bucket of three
+COMPARED_WHOLE = 3
 
 
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -107,17 +108,11 @@ def _confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _stars(buckets: DataFrame, order: int) -> DataFrame:
-    """Pairs of each member of a bucket with the bucket's first and last in two orders."""
+    """Pairs of each member of a bucket with the bucket's first and last in the given order."""
     turned = F.col("node").bitwiseXOR(F.lit(order))
-    again = F.col("node").bitwiseXOR(F.lit(_ORDERS[-1] ^ order))
-    back = lambda column, mask: column.bitwiseXOR(F.lit(mask))
-    centres = (buckets.groupBy("bucket")
-               .agg(F.min("node").alias("lo"), F.max("node").alias("hi"),
-                    F.array_distinct(F.array(
-                        back(F.min(turned), order), back(F.max(turned), order),
-                        back(F.min(again), _ORDERS[-1] ^ order), back(F.max(again), _ORDERS[-1] ^ order),
-                    )).alias("centres"))
-               .filter("lo < hi").select("bucket", "centres"))
+    back = lambda column: column.bitwiseXOR(F.lit(order))
+    centres = (buckets.groupBy("bucket").agg(F.min(turned).alias("lo"), F.max(turned).alias("hi"))
+               .filter("lo < hi").select("bucket", F.array(back(F.col("lo")), back(F.col("hi"))).alias("centres")))
     return (buckets.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
             .filter("node != centre")
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
@@ -153,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     name, and is kept where no row of the group has one.
 
     Sets of similarity 0.75 share a bucket with a probability above 0.9999. In
-    buckets of more than four members that still hold several groups, further
+    buckets of more than three members that still hold several groups, further
     centres are drawn for up to three rounds while that finds new links.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -167,11 +162,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = _sets(docs, nodes, buckets)
     links = _linked(_stars(buckets, 0), sets)
     names = components(links)
-    for order in _ORDERS[1:-1]:  # each round draws other centres
+    for order in _ORDERS[1:]:  # each round draws other centres
         named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = (named.groupBy("bucket")
                  .agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-                 .filter(f"members > {MORE_CENTRES} and lo < hi").select("bucket"))
+                 .filter(f"members > {COMPARED_WHOLE} and lo < hi").select("bucket"))
         left = stored(named.join(mixed, "bucket").select("bucket", "node", "component"), "mixed-buckets")
         if left.isEmpty():
             break
