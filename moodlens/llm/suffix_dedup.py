@@ -207,16 +207,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.col(id_col).alias("doc_id"), raw.alias("raw"), F.xxhash64(id_col, raw).alias("row"))
     long = docs.filter(F.length("raw") >= PASSAGE).select("row", "raw")
     found = stored(long.mapInPandas(_pieces, "row long, start long, n long, anchor long, content long"), "pieces")
-    kinds = found.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.first("row").alias("row"), F.first("start").alias("start"), F.first("n").alias("n"))
-    kinds = stored(kinds, "piece-kinds")
+    shared = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    found = stored(found.join(shared, "anchor"), "pieces-with-shared-anchors")
+    kinds = stored(found.groupBy("anchor", "content").agg(
+        F.count("*").alias("times"), F.first("row").alias("row"), F.first("start").alias("start"),
+        F.first("n").alias("n")), "piece-kinds")
     repeated = found.join(kinds.filter("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "row", F.col("start").alias("begin"), (F.col("start") + F.col("n") - 1 + PASSAGE).alias("end"))
     several = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
     wanted = (kinds.join(several, "anchor").groupBy("row")
               .agg(F.collect_set(F.struct("anchor", "start", "n", (F.col("times") == 1).alias("single"))).alias("wanted")))
-
-    partial = (long.join(wanted, "row").mapInPandas(_cut, "row long, anchor long, start long, single boolean, raw binary")
+    # Both joins below take the same columns of `docs`, so Spark moves the texts once.
+    partial = (docs.join(wanted, "row").select("doc_id", "raw", "row", "wanted")
+               .mapInPandas(_cut, "row long, anchor long, start long, single boolean, raw binary")
                .repartition("anchor").sortWithinPartitions("anchor")
                .mapInPandas(_common, "row long, begin long, end long"))
     spans = repeated.union(partial).groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
