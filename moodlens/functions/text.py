@@ -71,7 +71,7 @@ def tokenize(cleaned: Column | str) -> Column:
     null gives null.
     """
     low = F.lower(_col(cleaned))
-    body = F.regexp_replace(low, SEPARATOR_CLASS + "+$", "")
+    body = F.regexp_replace(low, SEPARATOR_CLASS + r"+\z", "")
     return (
         F.when(low.isNull(), F.lit(None))
         .when((body == "") & (low != ""), F.array().cast("array<string>"))

@@ -25,7 +25,7 @@ from moodlens.functions.timefmt import utc_date
 from moodlens.operators.topk import top_k_per_group
 
 # A batch stamp: ASCII digits, one space, "ms" (after trimming the edges).
-STAMP_PATTERN = r"^([0-9]+) ms$"
+STAMP_PATTERN = r"^([0-9]+) ms\z"
 
 # Model families that wrote the log, in report order.
 MODELS = ("lr", "rf", "svc")
@@ -41,6 +41,11 @@ def parse_batch_ms(c: Column | str) -> Column:
     return F.when(s.rlike(STAMP_PATTERN), digits.try_cast("bigint"))
 
 
+def batch_timestamp(ms: Column) -> Column:
+    """``ms`` as a timestamp; null beyond what a timestamp can hold."""
+    return F.when(ms <= 9223372036854775, F.timestamp_millis(ms))
+
+
 def parsed_log(log: DataFrame) -> DataFrame:
     """Every log line with ``batch_ms``, ``batch_ts``, parsed ``prediction``, ``valid``."""
     return log.select(
@@ -49,7 +54,7 @@ def parsed_log(log: DataFrame) -> DataFrame:
         parse_batch_ms("batch_time").alias("batch_ms"),
         binary_class("prediction").alias("prediction"),
     ).withColumn(
-        "batch_ts", F.timestamp_millis("batch_ms")
+        "batch_ts", batch_timestamp(F.col("batch_ms"))
     ).withColumn(
         "valid", F.col("batch_ms").isNotNull() & F.col("prediction").isNotNull()
     )
@@ -330,7 +335,7 @@ def class_share(log: DataFrame, hand_labels: DataFrame) -> DataFrame:
 def metrics_by_day(log: DataFrame, hand_labels: DataFrame) -> DataFrame:
     """Hand-checked accuracy and class-1 F1 per model and UTC day of the batch."""
     scored = scored_lines(log, hand_labels).withColumn(
-        "batch_ts", F.timestamp_millis(parse_batch_ms("batch_time"))
+        "batch_ts", batch_timestamp(parse_batch_ms("batch_time"))
     ).filter(F.col("batch_ts").isNotNull()).withColumn("day", utc_date("batch_ts"))
     counts = confusion_counts(scored, ["model", "day"])
     tp, fp, fn, tn, n = (F.col(c) for c in ("tp", "fp", "fn", "tn", "n"))
@@ -370,14 +375,14 @@ def write_labelled_sample(rows: DataFrame, path: str) -> None:
 
     Classes are written as ``0`` and ``1``.
     """
-    from moodlens.sources.csv import SPARK_DEFAULT, write_csv
+    from moodlens.sources.csv import LOSSLESS, write_csv
 
     out = rows.select(
         "model", "time", "text",
         F.col("prediction").cast("int").alias("prediction"),
         F.col("label").cast("int").alias("label"),
     )
-    write_csv(out, path, dialect=SPARK_DEFAULT, partition_by=["model"])
+    write_csv(out, path, dialect=LOSSLESS, partition_by=["model"])
 
 
 # ------------------------------------------------------------------- log profiles
@@ -391,7 +396,7 @@ def log_batch_volume(log: DataFrame) -> DataFrame:
         F.count_if(F.col("prediction").isNotNull()).alias("n_valid"),
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
     ).select(
-        "model", "batch_ms", F.timestamp_millis("batch_ms").alias("batch_ts"),
+        "model", "batch_ms", batch_timestamp(F.col("batch_ms")).alias("batch_ts"),
         "n_lines", "n_valid", "n_positive",
     )
 
