@@ -49,14 +49,14 @@ def label_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted rows; rejected rows go to a quarantine table, counts to the log."""
+    """Accepted rows; rejected rows go to a quarantine table, their counts to one beside it."""
     posts = T.labelled_posts(spark, folder)
     split = corpus.load_labelled_corpus(posts)
     quarantine = new_run_dir(spark, "corpus-quarantine")
     split.rejected.write.mode("errorifexists").parquet(quarantine)
-    counts = corpus.rejection_counts(spark.read.parquet(quarantine)).collect()
-    log.info("corpus rows rejected per corpus and reason: %s (quarantine %s)",
-             {(r["corpus"], r["reason"]): r["n"] for r in counts}, quarantine)
+    counts = f"{quarantine}-counts"
+    corpus.rejection_counts(spark.read.parquet(quarantine)).write.parquet(counts)
+    log.info("rejected corpus rows are in %s, their counts per reason in %s", quarantine, counts)
     return split.accepted
 
 
@@ -215,8 +215,6 @@ def ngram_logistic_model(spark: SparkSession, folder: str) -> DataFrame:
 def stop_word_logistic_model(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic-regression job with English stop words removed before hashing."""
     words = textops.stop_word_list(T.stop_words(spark, folder))
-    if words is None:
-        raise ValueError("stop-word list too long to embed in a model")
     return _train(spark, folder, LR, FeatureSpec(stop_words=tuple(words)))
 
 
@@ -415,16 +413,6 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 
-def _spread_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored feed as a stream, each micro-batch dealt over the cores.
-
-    A stored table replayed as a stream can arrive as one file read by one
-    task; model scoring and text cleaning are CPU-bound, so they get every
-    core. A live source with many files per micro-batch needs no such step.
-    """
-    return feed_stream(spark, folder).repartition(spark.sparkContext.defaultParallelism)
-
-
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -439,7 +427,7 @@ def ingest_message_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed, stamp each line with its two-minute batch and clean it."""
     out, ck = _dirs(spark, "stream-clean")
-    return S.stream_clean_text(_spread_stream(spark, folder), out, ck)
+    return S.stream_clean_text(feed_stream(spark, folder), out, ck)
 
 
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,7 +465,7 @@ def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the streamed feed with the stored model; appends a CSV prediction log."""
     model, _ = trained_model(spark, folder, LR)
     base = new_run_dir(spark, "stream-scoring")
-    return S.score_message_stream(model, _spread_stream(spark, folder), f"{base}/log",
+    return S.score_message_stream(model, feed_stream(spark, folder), f"{base}/log",
                                   f"{base}/table", f"{base}/checkpoint")
 
 
@@ -487,11 +475,11 @@ def stream_multi_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     fitted = {fam: m for fam, (m, _) in zip(
         families, trained_models(spark, folder, [(fam, DEFAULT_CORPUS) for fam in families]))}
     out, ck = _dirs(spark, "stream-multi-scoring")
-    return S.stream_multi_model_scoring(fitted, _spread_stream(spark, folder), out, ck)
+    return S.stream_multi_model_scoring(fitted, feed_stream(spark, folder), out, ck)
 
 
 def stream_predicted_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of streamed lines the stored model calls positive, per arrival hour."""
     model, _ = trained_model(spark, folder, LR)
     out, ck = _dirs(spark, "stream-predicted-share")
-    return S.stream_predicted_share(model, _spread_stream(spark, folder), out, ck)
+    return S.stream_predicted_share(model, feed_stream(spark, folder), out, ck)

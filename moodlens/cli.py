@@ -48,10 +48,7 @@ def feature_spec(spark: SparkSession, args) -> FeatureSpec:
     if args.stop_words:
         lines = spark.read.text(args.stop_words).select(
             F.col("value").alias("word"), F.lit("en").alias("lang"))
-        words = stop_word_list(lines)
-        if words is None:
-            raise SystemExit("stop-word list too long to embed in a model")
-        return FeatureSpec(stop_words=tuple(words))
+        return FeatureSpec(stop_words=tuple(stop_word_list(lines)))
     if args.ngram:
         return FeatureSpec(ngram=args.ngram)
     return FeatureSpec()

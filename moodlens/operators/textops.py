@@ -7,15 +7,12 @@ text before hashing it.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as T
 
-# Stop-word lists up to this many entries are shipped to tasks inside the
-# expression; longer lists are applied with a join instead.
-MAX_INLINE_STOP_WORDS = 10_000
-
 
 def trim_text(posts: DataFrame) -> DataFrame:
     return posts.select("row_id", "text", T.trim_edges("text").alias("trimmed"))
@@ -61,13 +58,9 @@ def cleaned_stop_words(stop_words: DataFrame, lang: str = "en") -> DataFrame:
     )
 
 
-def stop_word_list(stop_words: DataFrame, lang: str = "en",
-                   limit: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
-    """The cleaned list as Python strings, or None when it exceeds ``limit``."""
-    words = cleaned_stop_words(stop_words, lang).limit(limit + 1).collect()
-    if len(words) > limit:
-        return None
-    return sorted(r.word for r in words)
+def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
+    """The cleaned list as Python strings, as a model keeps it among its settings."""
+    return sorted(r.word for r in cleaned_stop_words(stop_words, lang).collect())
 
 
 def remove_stop_words(posts: DataFrame, stop_words: DataFrame, lang: str = "en") -> DataFrame:
@@ -75,22 +68,6 @@ def remove_stop_words(posts: DataFrame, stop_words: DataFrame, lang: str = "en")
     rows = posts.filter(F.col("text").isNotNull()).select(
         "row_id", T.text_tokens("text").alias("tokens")
     )
-    words = stop_word_list(stop_words, lang)
-    if words is not None:
-        stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        return rows.select(
-            "row_id", F.filter("tokens", lambda t: ~F.array_contains(stop, t)).alias("filtered")
-        )
-    # A list too long to inline: drop matching tokens with a join, then rebuild
-    # each row's list in its original order.
-    stop_df = cleaned_stop_words(stop_words, lang).withColumnRenamed("word", "token")
-    exploded = rows.select("row_id", F.posexplode_outer("tokens").alias("pos", "token"))
-    kept = exploded.join(stop_df, "token", "left_anti")
-    rebuilt = kept.groupBy("row_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("parts")
-    )
-    return rows.select("row_id").join(rebuilt, "row_id", "left").select(
-        "row_id",
-        F.coalesce(F.transform("parts", lambda p: p["token"]),
-                   F.array().cast("array<string>")).alias("filtered"),
-    )
+    remover = StopWordsRemover(inputCol="tokens", outputCol="filtered", caseSensitive=True,
+                               stopWords=stop_word_list(stop_words, lang))
+    return remover.transform(rows).select("row_id", "filtered")

@@ -38,10 +38,6 @@ from moodlens.sources.models import is_folder, save_model
 
 DEFAULT_CORPUS = "cluster_posts"
 
-# Above this many training rows, at most two fits run at once, since each
-# concurrent fit caches its own copy of the prepared rows.
-LARGE_TRAINING_ROWS = 5_000_000
-
 # The search space: hashing widths for every family, L2 penalties for LR.
 GRID_WIDTHS = (10, 100, 1000)
 LR_REG_PARAMS = (0.1, 0.01)
@@ -161,8 +157,12 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
                 seed: int = 42, model_path: str | None = None,
                 held_out_path: str | None = None, spec: FeatureSpec = FeatureSpec(),
                 num_folds: int = 5, parallelism: int = 8, widths=GRID_WIDTHS,
-                reg_params=LR_REG_PARAMS) -> TrainingResult:
-    """The training job for one family on one corpus; see the module docstring."""
+                reg_params=LR_REG_PARAMS, rows_per_partition: int = 50_000) -> TrainingResult:
+    """The training job for one family on one corpus; see the module docstring.
+
+    ``parallelism`` fits run at once, each with its own cached copy of the prepared
+    rows, so a large corpus may want fewer.
+    """
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
     spark = posts.sparkSession
@@ -193,9 +193,7 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     train = rows.filter(F.col("side") == TRAIN).withColumn("fold", fold_of("text", seed, num_folds))
     test = rows.filter(F.col("side") == TEST)
 
-    train = train.repartition(partitions_for_rows(spark, n_train))
-    if n_train > LARGE_TRAINING_ROWS:
-        parallelism = min(parallelism, 2)
+    train = train.repartition(partitions_for_rows(n_train, rows_per_partition))
     train_ready, prep, terms = prepared(train, spec)
     train_ready = train_ready.select(terms, "label", "fold").persist()
     try:

@@ -82,15 +82,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def partitions_for_rows(spark: SparkSession, n_rows: int, rows_per_partition: int = 50_000,
-                        max_partitions: int = 100_000) -> int:
+def partitions_for_rows(n_rows: int, rows_per_partition: int = 50_000) -> int:
     """Partitions for ``n_rows`` rows of about ``rows_per_partition`` each.
 
     Small data gets few partitions, since every extra task adds scheduling time
     to each pass of an iterative fit; large data gets as many as it needs to
     keep partitions small, whatever the number of cores.
     """
-    return max(1, min(max_partitions, -(-n_rows // rows_per_partition)))
+    return max(1, -(-n_rows // rows_per_partition))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

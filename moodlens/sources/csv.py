@@ -62,10 +62,12 @@ _READ_OPTIONS = {
 def read_labelled_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a headered corpus CSV with every field as text; columns bound by name.
 
-    The header names the columns, in any order; ``label`` stays a string so
-    that the label parser, not the CSV reader, decides what is a class.
+    The header names the columns, in any order that all files under ``path``
+    share; a file that differs stops the job rather than swap columns. ``label``
+    stays a string so that the label parser, not the CSV reader, decides what is
+    a class.
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    reader = spark.read.options(header="true", inferSchema="false", enforceSchema="false")
     if multi_line:
         reader = reader.options(**{k: v for k, v in _READ_OPTIONS[LOSSLESS].items()
                                    if v is not None})

@@ -7,10 +7,14 @@ should read files (or a log such as Kafka) and keep a checkpoint.
 
 Sinks: Spark's file sinks (exactly-once through their commit log), or
 ``foreachBatch`` writers that put each micro-batch in its own folder
-``batch_id=<n>``. A batch is written to a fresh folder under ``_staging`` (which
+``run_id=<id>/batch_id=<n>``. The run id is kept in the checkpoint: a restart has
+the same one, a run with a new checkpoint has a new one and so adds its batches
+to those of others. A batch is written to a fresh folder under ``_staging`` (which
 readers ignore) and then renamed into place; a batch that is already in place
 is not written again. A batch re-run after a failure or a restart therefore
 adds nothing, a half-written attempt is never read, and nothing is deleted.
+Spark's file sinks can't tell runs apart, so ``require_own_output`` stops a new
+checkpoint from writing to an output that another one began.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodlens.session import path_exists
 from moodlens.sources.tables import STREAM_MESSAGES, table_path
 
+#: files read by one micro-batch unless the caller says otherwise
+FILES_PER_TRIGGER = 1000
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -34,12 +41,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(spark: SparkSession, path: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream over a Parquet table (a folder of files, or one file)."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -47,7 +52,7 @@ def parquet_stream(spark: SparkSession, path: str,
 
 
 def feed_stream(spark: SparkSession, folder: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The message feed table read as a stream."""
     return parquet_stream(spark, table_path(folder, STREAM_MESSAGES), max_files_per_trigger)
 
@@ -94,11 +99,12 @@ def run(writer: DataStreamWriter, checkpoint: str, run_ms: int | None = None,
 
     With neither ``run_ms`` nor ``processing_time`` the query processes what is
     available and ends (``availableNow``). Otherwise it runs on a
-    ``processing_time`` trigger for ``run_ms`` milliseconds, then stops.
+    ``processing_time`` trigger (by default one batch after another) for
+    ``run_ms`` milliseconds (by default until it is stopped).
     """
     writer = writer.option("checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
+    if processing_time or run_ms is not None:
+        writer = writer.trigger(processingTime=processing_time or "0 seconds")
     else:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -114,6 +120,17 @@ def run(writer: DataStreamWriter, checkpoint: str, run_ms: int | None = None,
     return query
 
 
+def require_own_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Fail where ``output`` exists but ``checkpoint`` has not begun.
+
+    Batches are numbered from 0 under a new checkpoint, and an output that
+    already holds those numbers would silently leave the new rows out.
+    """
+    if path_exists(spark, output) and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{output} was written under another checkpoint than {checkpoint}: "
+                         "continue with that one, or name a new output folder")
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     jvm = spark.sparkContext._jvm
     s = jvm.org.apache.hadoop.fs.Path(src)
@@ -127,7 +144,7 @@ def batch_folder_writer(base: str, write: Callable[[DataFrame, str], None],
                         skip_empty: bool = True,
                         more: list[tuple[str, Callable[[DataFrame, str], None]]] | None = None
                         ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function committing each micro-batch to ``base/batch_id=<n>``.
+    """A ``foreachBatch`` function committing each micro-batch to its own folder.
 
     ``write(batch, path)`` must write to the new ``path`` it is given. ``more``
     adds further (base, write) outputs for the same batch, each committed on
@@ -137,17 +154,23 @@ def batch_folder_writer(base: str, write: Callable[[DataFrame, str], None],
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        todo = [(b, w) for b, w in outputs if not path_exists(spark, f"{b}/batch_id={batch_id}")]
-        if not todo or (skip_empty and batch.isEmpty()):
+        # Spark keeps the query's id in its checkpoint.
+        run_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not run_id:
+            raise RuntimeError("micro-batches can be written by a streaming query only")
+        place = f"run_id={run_id}/batch_id={batch_id}"
+        todo = [(b, w) for b, w in outputs if not path_exists(spark, f"{b}/{place}")]
+        if not todo:
             return
         if len(todo) > 1:
             batch = batch.persist()
         try:
+            if skip_empty and batch.isEmpty():
+                return
             for b, w in todo:
-                staging = f"{b}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+                staging = f"{b}/_staging/{uuid.uuid4().hex}"
                 w(batch, staging)
-                if not _rename(spark, staging, f"{b}/batch_id={batch_id}") and \
-                        not path_exists(spark, f"{b}/batch_id={batch_id}"):
+                if not _rename(spark, staging, f"{b}/{place}") and not path_exists(spark, f"{b}/{place}"):
                     raise RuntimeError(f"could not commit micro-batch {batch_id} to {b}")
         finally:
             if len(todo) > 1:
@@ -160,4 +183,4 @@ def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """Everything written by ``batch_folder_writer`` (empty when nothing was)."""
     if not path_exists(spark, base):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.parquet(base)
+    return spark.read.parquet(base).drop("run_id")

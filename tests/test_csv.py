@@ -64,3 +64,14 @@ def test_labelled_samples_give_expected_figures(spark):
     assert (rep["lr"].tp, rep["lr"].fp, rep["lr"].fn, rep["lr"].tn) == (60, 9, 14, 18)
     assert (rep["rf"].tp, rep["rf"].fp, rep["rf"].fn, rep["rf"].tn) == (62, 22, 7, 10)
     assert round(rep["lr"].f1, 6) == 0.839161 and round(rep["rf"].weighted_f1, 6) == 0.682998
+
+
+def test_files_with_other_column_orders_are_refused(spark):
+    # Made-up posts.
+    folder = tempfile.mkdtemp(prefix="two-headers-")
+    for name, text in (("a", "label,text\n1,good\n"), ("b", "text,label\nbad,0\n")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(text)
+    assert read_labelled_csv(spark, f"{folder}/a.csv").first().asDict() == {"label": "1", "text": "good"}
+    with pytest.raises(Exception, match="(?i)header"):
+        read_labelled_csv(spark, folder).collect()

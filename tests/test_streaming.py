@@ -18,7 +18,7 @@ from moodlens.plans.scoring import score_messages
 from moodlens.sources.csv import read_csv
 from moodlens.sources.tables import stream_messages, table_path
 from moodlens.streaming import jobs as S
-from moodlens.streaming.runner import land_in_arrival_order, parquet_stream, socket_stream
+from moodlens.streaming.runner import land_in_arrival_order, parquet_stream, run, socket_stream
 
 
 @pytest.fixture(scope="module")
@@ -96,8 +96,40 @@ def test_dedupe_independent_of_batches(spark, replay_dir, odd_dir):
         parquet_stream(spark, table_path(odd_dir, "stream_messages")), out1, ck1, key_buckets=16).collect()
     want = brute_force_dedupe(stream_messages(spark, odd_dir).collect())
     assert sorted(many) == sorted(one) == sorted(want)
-    S.stream_dedupe_redeliveries(_stream(spark, replay_dir), out, ck, key_buckets=16)
-    assert spark.read.parquet(out).count() == len(want)
+    again = S.stream_dedupe_redeliveries(_stream(spark, replay_dir), out, ck, key_buckets=16)
+    assert sorted(again.collect()) == sorted(want)
+
+
+def _feed_file(spark, folder, *arrivals):
+    # Made-up messages, one file per call.
+    rows = [(i, a, a, "ann", "en", "hello") for i, a in arrivals]
+    spark.createDataFrame(rows, "msg_id long, a string, s string, author string, lang string, value string").select(
+        "msg_id", F.to_timestamp("a").alias("arrived_at"), F.to_timestamp("s").alias("sent_at"),
+        "author", "lang", "value").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_later_arrival_seen_first_is_still_dropped(spark):
+    base = tempfile.mkdtemp(prefix="feed-") + "/feed"
+    out, ck = _dirs()
+    _feed_file(spark, base, (1, "2026-02-01 10:00:30"), (2, "2026-02-01 10:00:00"))
+    first = S.stream_dedupe_redeliveries(_stream(spark, base), out, ck, key_buckets=2)
+    assert first.count() == 2
+    _feed_file(spark, base, (1, "2026-02-01 10:00:00"), (1, "2026-02-01 11:00:31"))
+    got = S.stream_dedupe_redeliveries(_stream(spark, base), out, ck, key_buckets=2)
+    assert sorted((r.msg_id, str(r.arrived_at)) for r in got.collect()) == [
+        (1, "2026-02-01 10:00:00"), (1, "2026-02-01 11:00:31"), (2, "2026-02-01 10:00:00")]
+
+
+def test_dedupe_of_a_feed_out_of_order(spark, odd_dir):
+    feed_rows = stream_messages(spark, odd_dir)
+    folder = tempfile.mkdtemp(prefix="feed-shuffled-") + "/landed"
+    start, end = feed_rows.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    near = feed_rows.filter(F.col("arrived_at") < F.lit(start + (end - start) / 50))
+    near.repartition(5, F.xxhash64("arrived_at")).write.parquet(folder)
+    out, ck = _dirs()
+    hours = int((end - start).total_seconds() // 50) + 3600
+    got = S.stream_dedupe_redeliveries(_stream(spark, folder), out, ck, horizon_s=hours, key_buckets=4)
+    assert sorted(got.collect()) == sorted(brute_force_dedupe(near.collect(), hours * 1_000_000))
 
 
 def test_partial_aggregates_equal_batch(spark, replay_dir, odd_dir):
@@ -143,11 +175,10 @@ def test_sent_windows_within_bounds(spark, replay_dir, odd_dir):
     assert all(w in got for w, k in n_on_time.items() if k > 0)
 
 
-@pytest.fixture(scope="module")
-def tiny_model(spark):
+def _tiny_model(spark, happy):
     # Made-up training rows: two word groups that decide the class.
-    rows = [(f"so happy great day {i}", 1.0) for i in range(30)] + \
-           [(f"so sad awful day {i}", 0.0) for i in range(30)]
+    rows = [(f"so happy great day {i}", happy) for i in range(30)] + \
+           [(f"so sad awful day {i}", 1.0 - happy) for i in range(30)]
     df = spark.createDataFrame(rows, "text string, label double")
     prep, terms = prep_stages()
     ready = df
@@ -159,6 +190,55 @@ def tiny_model(spark):
     return fitted_pipeline(prep, tail)
 
 
+@pytest.fixture(scope="module")
+def tiny_model(spark):
+    return _tiny_model(spark, 1.0)
+
+
+@pytest.fixture(scope="module")
+def opposite_model(spark):
+    return _tiny_model(spark, 0.0)
+
+
+def test_new_checkpoint_appends_to_the_log(spark, tiny_model):
+    base = tempfile.mkdtemp(prefix="two-runs-")
+    log = "time string, text string, prediction double"
+    for k in (1, 2):
+        _feed_file(spark, f"{base}/feed-{k}", (k, "2026-02-01 10:00:00"))
+        for _ in range(2):  # a restart adds nothing
+            got = S.score_message_stream(tiny_model, _stream(spark, f"{base}/feed-{k}"), f"{base}/log",
+                                         f"{base}/table", f"{base}/checkpoint-{k}")
+            assert got.columns == ["msg_id", "time", "text", "prediction"]
+            assert sorted(r.msg_id for r in got.collect()) == list(range(1, k + 1))
+            assert read_csv(spark, f"{base}/log", log).count() == k
+
+
+def test_file_sink_refuses_output_of_another_checkpoint(spark):
+    base = tempfile.mkdtemp(prefix="two-runs-")
+    _feed_file(spark, f"{base}/feed", (1, "2026-02-01 10:00:00"))
+    S.stream_clean_text(_stream(spark, f"{base}/feed"), f"{base}/out", f"{base}/checkpoint-1")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        S.stream_clean_text(_stream(spark, f"{base}/feed"), f"{base}/out", f"{base}/checkpoint-2")
+
+
+def test_lines_scored_on_a_timed_trigger_for_a_given_time(spark, tiny_model):
+    base = tempfile.mkdtemp(prefix="timed-")
+    os.mkdir(f"{base}/lines")
+    with open(f"{base}/lines/a.txt", "w") as f:
+        f.write("so happy great day\n\nso sad awful day\n")  # made-up lines
+    writer = S.line_scoring_writer(tiny_model, spark.readStream.text(f"{base}/lines"), f"{base}/log", 2000)
+    query = run(writer, f"{base}/checkpoint", run_ms=12_000, processing_time="2 seconds")
+    assert not query.isActive
+    rows = read_csv(spark, f"{base}/log", "time string, text string, prediction double").collect()
+    assert {r.text: r.prediction for r in rows if r.text} == {"so happy great day": 1.0, "so sad awful day": 0.0}
+    assert len(rows) == 3 and all(int(r.time.removesuffix(" ms")) % 2000 == 0 for r in rows)
+
+
+def test_stream_scoring_does_not_shuffle(spark, replay_dir, tiny_model):
+    batch = score_messages(tiny_model, spark.read.parquet(replay_dir))
+    assert "Exchange" not in batch._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_scoring_equals_batch(spark, replay_dir, odd_dir, tiny_model):
     base = tempfile.mkdtemp(prefix="stream-score-")
     got = S.score_message_stream(tiny_model, _stream(spark, replay_dir), f"{base}/log",
@@ -174,26 +254,31 @@ def test_stream_scoring_equals_batch(spark, replay_dir, odd_dir, tiny_model):
     assert spark.read.parquet(f"{base}/table").count() == batch.count()
 
 
-def test_multi_model_columns_equal_single(spark, replay_dir, tiny_model):
+def test_multi_model_columns_equal_single(spark, replay_dir, odd_dir, tiny_model, opposite_model):
     out, ck = _dirs()
-    got = S.stream_multi_model_scoring({"a": tiny_model, "b": tiny_model}, _stream(spark, replay_dir), out, ck)
-    assert got.filter(~F.col("prediction_a").eqNullSafe(F.col("prediction_b"))).count() == 0
-    assert got.filter(F.col("prediction_a").isNull()).count() == 0
+    models = {"a": tiny_model, "b": opposite_model}
+    got = S.stream_multi_model_scoring(models, _stream(spark, replay_dir), out, ck)
+    for name, model in models.items():
+        alone = score_messages(model, stream_messages(spark, odd_dir)).select("msg_id", "text", "prediction")
+        assert sorted(got.select("msg_id", "text", f"prediction_{name}").collect(), key=str) == \
+            sorted(alone.collect(), key=str)
+    assert got.filter("prediction_a != prediction_b").count() > 0
 
 
-def test_multi_model_logs_one_csv_per_model(spark, replay_dir, tiny_model):
+def test_multi_model_logs_one_csv_per_model(spark, replay_dir, tiny_model, opposite_model):
     base = tempfile.mkdtemp(prefix="multi-logs-")
     logs = {"a": f"{base}/log-a", "b": f"{base}/log-b"}
-    got = S.stream_multi_model_scoring({"a": tiny_model, "b": tiny_model}, _stream(spark, replay_dir),
+    models = {"a": tiny_model, "b": opposite_model}
+    got = S.stream_multi_model_scoring(models, _stream(spark, replay_dir),
                                        f"{base}/table", f"{base}/ck", log_paths=logs)
     n = got.count()
-    for path in logs.values():
+    for name, path in logs.items():
         log = read_csv(spark, path, "time string, text string, prediction double") \
             .select("time", "text", "prediction")
         assert log.count() == n
         assert sorted(log.collect(), key=str) == sorted(
-            got.select("time", "text", F.col("prediction_a").alias("prediction")).collect(), key=str)
-    S.stream_multi_model_scoring({"a": tiny_model, "b": tiny_model}, _stream(spark, replay_dir),
+            got.select("time", "text", F.col(f"prediction_{name}").alias("prediction")).collect(), key=str)
+    S.stream_multi_model_scoring(models, _stream(spark, replay_dir),
                                  f"{base}/table", f"{base}/ck", log_paths=logs)
     assert read_csv(spark, logs["a"], "time string, text string, prediction double").count() == n
 

@@ -7,6 +7,7 @@ from pyspark.ml.feature import SQLTransformer, Tokenizer
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import clean_text, ngrams, squeeze_repeats, text_tokens, tokenize, trim_edges
+from moodlens.operators.textops import remove_stop_words
 from moodlens.plans.pipeline import clean_sql
 
 # (raw text, cleaned, tokens)
@@ -78,3 +79,16 @@ def test_ngrams(spark):
     df = spark.createDataFrame([(["", "hi", "you"],), (["one"],), ([],)], "t array<string>")
     got = [r.g for r in df.select(ngrams("t", 2).alias("g")).collect()]
     assert got == [[" hi", "hi you"], [], []]
+
+
+def test_long_stop_word_list_works_like_a_short_one(spark):
+    # Made-up posts and stop words.
+    posts = spark.createDataFrame([(1, "! !"), (2, "the cat and the hat"), (3, None), (4, "")], "row_id long, text string")
+    short = [("the", "en"), ("and", "en"), ("chat", "fr")]
+    long = short + [(f"unseen{i}", "en") for i in range(10_001)]
+    results = []
+    for words in (short, long):
+        listed = spark.createDataFrame(words, "word string, lang string")
+        results.append({r.row_id: r.filtered for r in remove_stop_words(posts, listed).collect()})
+    assert results[0] == results[1]
+    assert results[0][2] == ["cat", "hat"] and set(results[0]) == {1, 2, 4}
