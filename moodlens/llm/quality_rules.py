@@ -18,12 +18,12 @@ from moodlens.llm.words import U64, Words, mix, run_hashes, slices
 
 MIN_WORDS = 50
 MAX_REPEATED_WORDS = 0.5
-#: Lengths in words of the runs looked at. A text fails where more than half of its
-#: word characters lie in runs that occurred before; clean short texts reach 0.4.
-RUN_LENGTHS = (5, 7, 10)
-MAX_REPEATED_CHARS = 0.5
-MAX_REPEATED_LINES = 0.5
-MAX_REPEATED_LINE_CHARS = 0.5
+#: For each length in words of the runs looked at, the largest share of a text's word
+#: characters that may lie in runs that occurred before. Long repeats are rarer in good texts.
+MAX_REPEATED_CHARS = {5: 0.15, 7: 0.13, 10: 0.1}
+#: Good short texts repeat one line of three.
+MAX_REPEATED_LINES = 0.35
+MAX_REPEATED_LINE_CHARS = 0.2
 MAX_SYMBOLS_PER_WORD = 0.1
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -75,7 +75,7 @@ def measure(texts: pd.Series) -> pd.DataFrame:
     first, grams = w.grams(3)
     repeated, _ = _repeats(grams ^ salt[w.doc[first]])
     out["n_repeat_words"] = np.bincount(w.doc[_covered(first[repeated], 3, n)], minlength=docs)
-    for k in RUN_LENGTHS:
+    for k in MAX_REPEATED_CHARS:
         first, grams = w.grams(k)
         _, again = _repeats(grams ^ salt[w.doc[first]])
         inside = _covered(first[again], k, n)
@@ -98,7 +98,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     words and fail. Repeated rows are judged one by one.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    shares = ["repeated_lines", "repeated_line_chars", *(f"repeated_chars_{k}" for k in RUN_LENGTHS)]
+    shares = ["repeated_lines", "repeated_line_chars", *(f"repeated_chars_{k}" for k in MAX_REPEATED_CHARS)]
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(
         [f"{c} long" for c in counts] + [f"{c} double" for c in shares])
@@ -107,7 +107,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     good = ~failed & (F.col("n_symbols") <= MAX_SYMBOLS_PER_WORD * words)
     good &= (F.col("repeated_lines") <= MAX_REPEATED_LINES)
     good &= (F.col("repeated_line_chars") <= MAX_REPEATED_LINE_CHARS)
-    for k in RUN_LENGTHS:
-        good &= F.col(f"repeated_chars_{k}") <= MAX_REPEATED_CHARS
+    for k, most in MAX_REPEATED_CHARS.items():
+        good &= F.col(f"repeated_chars_{k}") <= most
     return docs.mapInPandas(_measured, schema).select(
         "doc_id", *counts, failed.alias("base_failed"), good.alias("kept"), *shares)
