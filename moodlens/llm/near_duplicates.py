@@ -2,8 +2,8 @@
 
 A document is the set of its distinct five-word shingles. One hash of each
 shingle serves all bins of the signature: the top bits pick the bin, the
-smallest hash in a bin is its value, and an empty bin borrows from a bin that a
-fixed random sequence names (optimal densification). Four bins make a band.
+smallest hash in a bin is its value, and an empty bin borrows from the first full
+one in a random order of its own (optimal densification). Four bins make a band.
 Sets that agree on a band share a bucket, where all are compared with a few
 centres only, so that a bucket gives as many pairs as it has members. Every link
 is confirmed on the full sets.
@@ -28,8 +28,8 @@ BANDS, BAND_BINS = 40, 4
 BINS = 256
 _BIN_SHIFT = U64(56)
 _BIN_START = np.arange(BINS, dtype=U64) << _BIN_SHIFT
-#: for each bin the sequence of bins it borrows from while they are empty too
-_DONORS = (mix(np.arange(BINS * 64, dtype=U64) + U64(1)) % U64(BINS)).astype(np.int64).reshape(64, BINS)
+#: for each bin the places of all bins in the random order in which it borrows from them
+_PLACES = mix(np.arange(BINS * BINS, dtype=U64) + U64(1)).reshape(BINS, BINS).argsort(axis=1).astype(np.uint8)
 _BAND = mix(np.arange(BANDS, dtype=U64) + U64(7))
 #: rounds of further centres in buckets that still hold several groups
 MORE_ROUNDS = 3
@@ -64,15 +64,9 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     at = np.searchsorted(shingles, _BIN_START)
     value = shingles[np.minimum(at, len(shingles) - 1)]
     empty = (at == len(shingles)) | (value >> _BIN_SHIFT != np.arange(BINS, dtype=U64))
-    full, result = ~empty, value.copy()
-    for donors in _DONORS:
-        if not empty.any():
-            break
-        take = empty & full[donors]
-        result[take] = value[donors[take]]
-        empty &= ~take
-    result[empty] = value[full][0]
-    rows = mix(result[:BANDS * BAND_BINS].reshape(BANDS, BAND_BINS))
+    full = np.flatnonzero(~empty)
+    value[empty] = value[full[_PLACES[np.ix_(empty, ~empty)].argmin(axis=1)]]
+    rows = mix(value[:BANDS * BAND_BINS].reshape(BANDS, BAND_BINS))
     out = _BAND.copy()
     for k in range(BAND_BINS):
         out = mix(out ^ rows[:, k])
