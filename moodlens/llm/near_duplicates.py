@@ -4,9 +4,11 @@ A document is the set of its distinct five-word shingles. One hash of each
 shingle serves all bins of the signature: the top bits pick the bin, the
 smallest hash in a bin is its value, and an empty bin borrows from the first full
 one in a random order of its own (optimal densification). Four bins make a band.
-Sets that agree on a band share a bucket, where all are compared with a few
-centres only, so that a bucket gives as many pairs as it has members. Every link
-is confirmed on the full sets.
+Sets that agree on a band share a bucket, where all are first compared with two
+centres only, so that a bucket gives as many pairs as it has members. Sets in
+buckets that still hold several groups are then joined exactly: sets that are
+similar enough share one of their rarest shingles. Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -31,12 +33,10 @@ _BIN_START = np.arange(BINS, dtype=U64) << _BIN_SHIFT
 #: for each bin the places of all bins in the random order in which it borrows from them
 _PLACES = mix(np.arange(BINS * BINS, dtype=U64) + U64(1)).reshape(BINS, BINS).argsort(axis=1).astype(np.uint8)
 _BAND = mix(np.arange(BANDS, dtype=U64) + U64(7))
-#: rounds of further centres in buckets that still hold several groups
-MORE_ROUNDS = 3
-#: each turns the order of the nodes into another, to draw other centres
-_ORDERS = [0, *(int(x) >> 1 for x in mix(np.arange(MORE_ROUNDS, dtype=U64) + U64(99)))]
 #: two centres compare all members of a bucket of three
 COMPARED_WHOLE = 3
+#: sets whose sizes are a step or more apart are never similar enough
+_SIZE_STEP = 1.001 * 100 / SIMILAR_PERCENT
 
 
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -101,17 +101,59 @@ def _confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[linked, ["a", "b"]]
 
 
-def _stars(buckets: DataFrame, order: int) -> DataFrame:
-    """Pairs of each member of a bucket with the bucket's first and last in the given order."""
-    turned = F.col("node").bitwiseXOR(F.lit(order))
-    back = lambda column: column.bitwiseXOR(F.lit(order))
-    centres = (buckets.groupBy("bucket").agg(F.min(turned).alias("lo"), F.max(turned).alias("hi"))
-               .filter("lo < hi").select("bucket", F.array(back(F.col("lo")), back(F.col("hi"))).alias("centres")))
+def _members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each shingle of each set."""
+    for frame in slices(frames, "shingles"):
+        size = frame["shingles"].str.len().to_numpy(np.int64) // 8
+        yield pd.DataFrame({
+            "node": np.repeat(frame["node"].to_numpy(), size), "component": np.repeat(frame["component"].to_numpy(), size),
+            "size": np.repeat(size, size), "shingle": np.frombuffer(b"".join(frame["shingles"]), np.int64)})
+
+
+def _stars(buckets: DataFrame) -> DataFrame:
+    """Pairs of each member of a bucket with the bucket's first and last."""
+    centres = (buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
+               .filter("lo < hi").select("bucket", F.array("lo", "hi").alias("centres")))
     return (buckets.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
             .filter("node != centre")
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
+def _across(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of nodes in different components (``node``, ``component``) that can be similar enough.
+
+    Shingles are put in one order for all sets: first those that only one
+    component has, then from rare to frequent. Two similar sets then have a common
+    shingle among the first seventh of the smaller and the first quarter of the
+    larger. What follows the last one found bounds how many more they can share.
+    """
+    members = sets.join(named, "node").mapInPandas(_members, "node long, component long, size long, shingle long")
+    across = (members.groupBy("shingle")
+              .agg(F.count("*").alias("times"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+              .filter("lo < hi").select("shingle", "times"))
+    first_of_larger = F.expr(f"size * {100 - SIMILAR_PERCENT} div 100 + 1")
+    first_of_smaller = F.expr(f"size * {100 - SIMILAR_PERCENT} div {100 + SIMILAR_PERCENT} + 1")
+    known = (members.join(across, "shingle").groupBy("node", "component", "size")
+             .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("known"))
+             .withColumn("own", F.col("size") - F.size("known")))
+    firsts = stored(
+        known.select("node", "component", "size", "own", F.posexplode(F.slice(
+            "known", F.lit(1), F.greatest(first_of_larger - F.col("own"), F.lit(0)).cast("int"))))
+        .select("node", "component", "size", (F.col("own") + F.col("pos")).alias("place"), "col.shingle",
+                F.floor(F.log(F.col("size")) / F.log(F.lit(_SIZE_STEP))).alias("step")), "first-shingles")
+    side = lambda rows, end: rows.select("shingle", "step", F.col("node").alias(end), *(
+        F.col(c).alias(f"{c}_{end}") for c in ("component", "size", "place")))
+    smaller = side(firsts.filter(F.col("place") < first_of_smaller), "a")
+    larger = side(firsts.withColumn("step", F.explode(F.array("step", F.col("step") - 1))), "b")
+    most = F.col("found") + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b")) - 1
+    return (smaller.join(larger, ["shingle", "step"])
+            .filter("component_a != component_b and (size_a < size_b or size_a = size_b and a < b)")
+            .filter(f"100 * size_a >= {SIMILAR_PERCENT} * size_b")
+            .groupBy("a", "b", "size_a", "size_b")
+            .agg(F.count("*").alias("found"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
+            .filter(100 * most >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b") - most)).select("a", "b"))
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
     """The full shingle sets of all nodes that share a bucket with another."""
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
@@ -141,9 +183,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the smallest id of a group are all kept. A row without an id takes its group's
     name, and is kept where no row of the group has one.
 
-    Sets of similarity 0.75 share a bucket with a probability above 0.9999. In
-    buckets of more than three members that still hold several groups, further
-    centres are drawn for up to three rounds while that finds new links.
+    Sets of similarity 0.75 share a bucket with a probability above 0.9999. All
+    similar sets that share one end up in one group.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -154,26 +195,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = stored(first.withColumn("node", F.monotonically_increasing_id()), "nodes")
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     sets = _sets(docs, nodes, buckets)
-    links = _linked(_stars(buckets, 0), sets)
+    links = _linked(_stars(buckets), sets)
     names = components(links)
-    for order in _ORDERS[1:]:  # each round draws other centres
-        named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = (named.groupBy("bucket")
-                 .agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-                 .filter(f"members > {COMPARED_WHOLE} and lo < hi").select("bucket"))
-        left = stored(named.join(mixed, "bucket").select("bucket", "node", "component"), "mixed-buckets")
-        if left.isEmpty():
-            break
-        of = left.select("node", "component").distinct()
-        pairs = (_stars(left, order)
-                 .join(of.select(F.col("node").alias("a"), F.col("component").alias("name_a")), "a")
-                 .join(of.select(F.col("node").alias("b"), F.col("component").alias("name_b")), "b")
-                 .filter("name_a != name_b").select("a", "b"))
-        new = _linked(pairs, sets)
-        if new.isEmpty():
-            break
-        links = links.union(new)
-        names = components(links)
+    named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (named.groupBy("bucket")
+             .agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .filter(f"members > {COMPARED_WHOLE} and lo < hi").select("bucket"))
+    left = stored(named.join(mixed, "bucket").select("node", "component").distinct(), "in-mixed-buckets")
+    if not left.isEmpty():
+        new = _linked(_across(left, sets), sets)
+        if not new.isEmpty():
+            names = components(links.union(new))
     named = nodes.select("set_key", "node", "first_id").join(names, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
