@@ -6,9 +6,9 @@ smallest hash among its 32-byte strings. Neighbouring strings with one anchor
 form a piece, which starts where the same text starts in any other document.
 Pieces whose whole text recurs are settled by counting. The others, where they
 share an anchor, go to the anchor's shard, where a suffix array refined by
-doubling (Larsson-Sadakane) finds the 200-byte strings they have in common. An
-anchor with more text than a shard holds is spread over several shards, which
-are merged by binary search.
+doubling (Larsson-Sadakane) finds the 200-byte strings they have in common. The
+strings of an anchor with more text than a shard holds are dealt out by their own
+hashes instead and counted, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -71,13 +71,32 @@ def _pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found.assign(row=frame["row"].to_numpy()[found.pop("text").to_numpy(np.int64)])
 
 
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _starts(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of pieces end to end, and for each 200-byte string its place there, its piece and its place in the text."""
+    data, begin = _bytes_of(frame)
+    n = np.diff(begin) - PASSAGE + 1
+    piece = np.repeat(np.arange(len(frame)), n)
+    inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return data, inside + begin[piece], piece, inside + frame["start"].to_numpy()[piece]
+
+
+def _cut(frames: Iterator[pd.DataFrame], large: bool = False) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = [(row, p["anchor"], p["start"], p["single"], raw[p["start"]:p["start"] + p["n"] - 1 + PASSAGE])
-                for row, raw, wanted in zip(frame["row"], frame["raw"], frame["wanted"]) for p in wanted]
+                for row, raw, wanted in zip(frame["row"], frame["raw"], frame["wanted"]) for p in wanted if p["large"] == large]
         yield pd.DataFrame(rows, columns=["row", "anchor", "start", "single", "raw"])
 
 
+def _strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All 200-byte strings of the pieces whose anchors have more text than a shard holds."""
+    for frame in _cut(frames, large=True):
+        for part in slices([frame], "raw"):
+            data, at, piece, start = _starts(part)
+            yield pd.DataFrame({"row": part["row"].to_numpy()[piece], "start": start,
+                                "single": part["single"].to_numpy(bool)[piece],
+                                "hash": run_hashes(data, at, at + PASSAGE).view(np.int64)})
+
+
 def prefix_ranks(data: np.ndarray, depth: int = 128) -> np.ndarray:
     """Ranks of all suffixes by their first ``depth`` bytes; equal prefixes share a rank.
 
@@ -114,21 +133,17 @@ def prefix_ranks(data: np.ndarray, depth: int = 128) -> np.ndarray:
         reach *= 2
 
 
-def _in_shard(frame: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """All 200-byte strings of a shard's pieces (``row``, ``start``, ``single``, ``hash``), and which recur."""
-    data, begin = _bytes_of(frame)
-    n = np.diff(begin) - PASSAGE + 1
-    piece = np.repeat(np.arange(len(frame)), n)
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + begin[piece]
+def _recurring(frame: pd.DataFrame) -> pd.DataFrame:
+    """Spans of the 200-byte strings that recur in a shard's pieces."""
+    data, at, piece, start = _starts(frame)
     rank = prefix_ranks(data)
     both = rank[at].astype(U64) << U64(32) | rank[at + PASSAGE - 128].astype(U64)
     order = np.argsort(both, kind="stable")
     same = both[order][1:] == both[order][:-1]
     again = np.zeros(len(at), bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
-    return pd.DataFrame({
-        "row": frame["row"].to_numpy()[piece], "start": frame["start"].to_numpy()[piece] + at - begin[piece],
-        "single": frame["single"].to_numpy()[piece], "hash": run_hashes(data, at, at + PASSAGE)}), again
+    again &= frame["single"].to_numpy(bool)[piece]
+    return _runs(pd.DataFrame({"row": frame["row"].to_numpy()[piece[again]], "start": start[again]}))
 
 
 def _runs(found: pd.DataFrame) -> pd.DataFrame:
@@ -140,42 +155,25 @@ def _runs(found: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row": row[first], "begin": start[first], "end": start[last] + PASSAGE})
 
 
+def _joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield _runs(frame)
+
+
 def _common(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans that recur among pieces sorted by anchor, one shard after the other."""
-    earlier: list[pd.DataFrame] = []  # the strings of the anchor that fills several shards, sorted by hash
-
-    def settle(shard: pd.DataFrame) -> pd.DataFrame:
-        strings, again = _in_shard(shard)
-        strings = strings.iloc[np.argsort(strings["hash"].to_numpy(), kind="stable")].assign(again=False)
-        recur = [strings.loc[np.flatnonzero(again)]]
-        for other in earlier:  # binary search in both directions
-            for a, b in ((strings, other), (other, strings)):
-                at = np.minimum(np.searchsorted(b["hash"].to_numpy(), a["hash"].to_numpy()), len(b) - 1)
-                recur.append(a[b["hash"].to_numpy()[at] == a["hash"].to_numpy()])
-        earlier.append(strings)
-        found = pd.concat(recur)
-        return _runs(found[found["single"]].drop_duplicates(["row", "start"]))
-
     held: list[pd.DataFrame] = []
     size, last = 0, None
     for frame in frames:
         for anchor, group in frame.groupby("anchor", sort=False):
-            if anchor != last:
-                if size > SHARD_BYTES or earlier:
-                    if held:
-                        yield settle(pd.concat(held))
-                    held, size = [], 0
-                    earlier.clear()
-                last = anchor
-            ends = np.cumsum(group["raw"].str.len().to_numpy()) // SHARD_BYTES
-            for _, part in group.groupby(ends):
-                held.append(part)
-                size += int(part["raw"].str.len().sum())
-                if size > 2 * SHARD_BYTES:
-                    yield settle(pd.concat(held))
-                    held, size = [], 0
+            if anchor != last and size > SHARD_BYTES:
+                yield _recurring(pd.concat(held))
+                held, size = [], 0
+            last = anchor
+            held.append(group)
+            size += int(group["raw"].str.len().sum())
     if held:
-        yield settle(pd.concat(held))
+        yield _recurring(pd.concat(held))
 
 
 def _without(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,14 +212,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.first("n").alias("n")), "piece-kinds")
     repeated = found.join(kinds.filter("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "row", F.col("start").alias("begin"), (F.col("start") + F.col("n") - 1 + PASSAGE).alias("end"))
-    several = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = (kinds.join(several, "anchor").groupBy("row")
-              .agg(F.collect_set(F.struct("anchor", "start", "n", (F.col("times") == 1).alias("single"))).alias("wanted")))
+    several = (kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum(F.col("n") + PASSAGE - 1).alias("bytes"))
+               .filter("kinds > 1").select("anchor", (F.col("bytes") > SHARD_BYTES).alias("large")))
+    wanted = (kinds.join(several, "anchor").groupBy("row").agg(F.collect_set(F.struct(
+        "anchor", "start", "n", "large", (F.col("times") == 1).alias("single"))).alias("wanted")))
     # Both joins below take the same columns of `docs`, so Spark moves the texts once.
     partial = (docs.join(wanted, "row").select("doc_id", "raw", "row", "wanted")
                .mapInPandas(_cut, "row long, anchor long, start long, single boolean, raw binary")
                .repartition("anchor").sortWithinPartitions("anchor")
                .mapInPandas(_common, "row long, begin long, end long"))
+    if not several.filter("large").isEmpty():
+        of_large = wanted.filter(F.exists("wanted", lambda p: p["large"]))
+        strings = stored(docs.join(of_large, "row").select("raw", "row", "wanted").mapInPandas(
+            _strings, "row long, start long, single boolean, hash long"), "strings-of-large-anchors")
+        again = strings.groupBy("hash").count().filter("count > 1").select("hash")
+        partial = partial.union(strings.filter("single").join(again, "hash").select("row", "start")
+                                .repartition("row").mapInPandas(_joined, "row long, begin long, end long"))
     spans = repeated.union(partial).groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.join(spans, "row", "left").select("doc_id", "raw", "spans").mapInPandas(
