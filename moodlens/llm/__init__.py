@@ -11,7 +11,10 @@ Each module holds one operator on a table of documents (``doc_id``, ``text``):
 * ``quality_rules``: repetition and size rules;
 * ``token_counts``: exact token counts, huge documents included;
 * ``toxicity``: a classifier trained by weak supervision;
-* ``near_duplicates``: groups of similar documents by MinHash.
+* ``near_duplicates``: groups of similar documents by MinHash;
+* ``search``: ranked word search for many queries at once;
+* ``line_dedup``: lines that many documents repeat;
+* ``hard_negatives``: close vectors of other labels, for contrastive training.
 
 ``reports`` runs each over a folder of tables. Documents keep their identity by
 ``doc_id``; unless a function says otherwise it neither needs other columns nor

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from moodlens.llm.decontamination import benchmark_passages
 from moodlens.llm.importance import resample_good
+from moodlens.llm.line_dedup import remove_repeated_lines
 from moodlens.llm.near_duplicates import near_duplicates
 from moodlens.llm.packing import pack_documents
 from moodlens.llm.pii import EXACT, find_personal_data, listed
 from moodlens.llm.quality_rules import apply_quality_rules
+from moodlens.llm.search import search
 from moodlens.llm.sharding import shard_documents
 from moodlens.llm.suffix_dedup import remove_repeated_passages
 from moodlens.llm.token_counts import count_tokens
@@ -76,3 +78,20 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur more than once."""
     return remove_repeated_passages(documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to look for leaks and sources."""
+    return search(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str, deliveries: int = 4) -> DataFrame:
+    """What is left of each document without lines found in ten documents or more.
+
+    The table's files are taken in as ``deliveries`` parts, as they would arrive.
+    """
+    docs = documents(spark, folder)
+    files = sorted(docs.inputFiles())
+    parts = [spark.read.schema(docs.schema).parquet(*files[k::deliveries]) for k in range(min(deliveries, len(files)))]
+    return remove_repeated_lines(docs, parts).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
