@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of the workload's tables.
 
 Every function here takes a ``SparkSession`` and the folder holding the tables
-(``labelled_posts``, ``stream_messages``, ``prediction_log``, ``hand_labels``,
-``stop_words``) and returns the job's result as a DataFrame. Side outputs
+(``labelled_posts``, ``stream_messages``, ``scoring_log``, ``prediction_log``,
+``hand_labels``, ``stop_words``) and returns the job's result as a DataFrame. Side outputs
 (quarantine tables, CSV logs, saved models, stream checkpoints) go to fresh
 folders under the session's shared working folder (``spark.checkpoint.dir``).
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import code_point_length
-from moodlens.operators import audit, corpus, feed, features, sampling, textops
+from moodlens.operators import audit, corpus, feed, features, runlog, sampling, textops
 from moodlens.operators.labelstore import LabelStore
 from moodlens.plans import models, scoring
 from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec
@@ -377,6 +377,25 @@ def audit_stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return audit.audit_stream_predictions(T.prediction_log(spark, folder), T.hand_labels(spark, folder))
 
 
+# ------------------------------------------------------- the live run's log
+
+
+def reconcile_scoring_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed messages that the live run lost, logged twice, stamped wrongly or left unscored."""
+    return runlog.reconcile_scoring_log(T.stream_messages(spark, folder), T.scoring_log(spark, folder))
+
+
+def stream_scoring_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch of the live run: lines, and how long they waited for the batch's end."""
+    return runlog.stream_scoring_latency(T.stream_messages(spark, folder), T.scoring_log(spark, folder))
+
+
+def feed_vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the share of feed tokens that the default training corpus never showed."""
+    known = corpus.accepted_rows(_posts(spark, folder)).filter(F.col("corpus") == DEFAULT_CORPUS)
+    return runlog.feed_vocabulary_drift(_feed(spark, folder), known)
+
+
 # ------------------------------------------------------------ feed profiles
 
 

@@ -14,9 +14,15 @@ Two dialects are offered:
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from moodlens.sources.tables import input_files
 
 SPARK_DEFAULT = "spark_default"
 LOSSLESS = "lossless"
@@ -59,25 +65,54 @@ _READ_OPTIONS = {
 }
 
 
-def read_labelled_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a headered corpus CSV with every field as text; columns bound by name.
-
-    The header names the columns, in any order that all files under ``path``
-    share; a file that differs stops the job rather than swap columns. ``label``
-    stays a string so that the label parser, not the CSV reader, decides what is
-    a class.
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a CSV file's first line; none for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        line = jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ())) if line else ()
+
+
+def read_labelled_csv(spark: SparkSession, path: str, multi_line: bool = False,
+                      required: tuple[str, ...] = ("text", "label")) -> DataFrame:
+    """Read headered corpus CSV files with every field as text; columns bound by name.
+
+    Each file's own header names its columns, in any order. Files with the same
+    header are read together, so a job has as many scans as there are different
+    headers. A column that only some files have is null in the others; a file
+    without one of the ``required`` columns stops the job. Only the first line of
+    each file is read ahead, to learn its header. ``label`` stays a string so that the
+    label parser, not the CSV reader, decides what is a class.
     """
-    reader = spark.read.options(header="true", inferSchema="false", enforceSchema="false")
-    if multi_line:
-        reader = reader.options(**{k: v for k, v in _READ_OPTIONS[LOSSLESS].items()
-                                   if v is not None})
-    return reader.csv(path)
+    files = input_files(spark.read.text(path))
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _header(spark, file), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        missing = [c for c in required if header.count(c) != 1]
+        if header and missing:
+            raise ValueError(f"the header of {file} must name these columns once: {', '.join(missing)}")
+        if header:
+            by_header.setdefault(header, []).append(file)
+    if not by_header:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in required))
+    options = {"header": "true", **(_READ_OPTIONS[LOSSLESS] if multi_line else {})}
+    parts = [spark.read.options(**options).schema(StructType([StructField(c, StringType()) for c in header])).csv(group)
+             for header, group in by_header.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def write_csv(df: DataFrame, path: str, dialect: str = LOSSLESS,
-              mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    """Write headerless CSV; by default fail when the path already exists."""
-    writer = df.write.mode(mode).option("header", "false")
+              mode: str = "errorifexists", partition_by: list[str] | None = None,
+              header: bool = False) -> None:
+    """Write CSV, headerless unless asked for; by default fail when the path already exists."""
+    writer = df.write.mode(mode).option("header", str(header).lower())
     writer = writer.options(**_WRITE_OPTIONS[dialect])
     if partition_by:
         writer = writer.partitionBy(*partition_by)

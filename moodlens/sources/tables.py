@@ -7,11 +7,14 @@ the scan, so callers should select only what they use.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The workload's tables.
 LABELLED_POSTS = "labelled_posts"
 STREAM_MESSAGES = "stream_messages"
+SCORING_LOG = "scoring_log"
 PREDICTION_LOG = "prediction_log"
 HAND_LABELS = "hand_labels"
 STOP_WORDS = "stop_words"
@@ -34,6 +37,10 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STREAM_MESSAGES)
 
 
+def scoring_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, SCORING_LOG)
+
+
 def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PREDICTION_LOG)
 
@@ -44,3 +51,8 @@ def hand_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STOP_WORDS)
+
+
+def input_files(table: DataFrame) -> list[str]:
+    """The files that a table is read from, in order of name, as paths for a reader."""
+    return sorted(unquote(file) for file in table.inputFiles())

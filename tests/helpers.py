@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("labelled_posts", "stream_messages", "prediction_log", "hand_labels", "stop_words")
+TABLES = ("labelled_posts", "stream_messages", "scoring_log", "prediction_log", "hand_labels", "stop_words")
 
 
 def canon(v):

@@ -66,12 +66,32 @@ def test_labelled_samples_give_expected_figures(spark):
     assert round(rep["lr"].f1, 6) == 0.839161 and round(rep["rf"].weighted_f1, 6) == 0.682998
 
 
-def test_files_with_other_column_orders_are_refused(spark):
+def test_files_with_different_headers_are_read_together(spark):
     # Made-up posts.
-    folder = tempfile.mkdtemp(prefix="two-headers-")
-    for name, text in (("a", "label,text\n1,good\n"), ("b", "text,label\nbad,0\n")):
+    folder = tempfile.mkdtemp(prefix="three headers ")
+    for name, text in (("a", "label,text\n1,good\n4,\"so, so\"\n"), ("b", "text,\"author\",label\nbad,ann,0\n"),
+                       ("c", "label,text\n,\n"), ("empty", "")):
         with open(f"{folder}/{name}.csv", "w") as f:
             f.write(text)
-    assert read_labelled_csv(spark, f"{folder}/a.csv").first().asDict() == {"label": "1", "text": "good"}
-    with pytest.raises(Exception, match="(?i)header"):
-        read_labelled_csv(spark, folder).collect()
+    rows = read_labelled_csv(spark, folder).select("text", "label", "author").collect()
+    assert sorted(map(tuple, rows), key=str) == [("bad", "0", "ann"), ("good", "1", None), ("so, so", "4", None), (None, None, None)]
+
+
+@pytest.mark.parametrize("header", ["text,lable", "text", "label,text,text"])
+def test_a_file_without_text_or_label_stops_the_job(spark, header):
+    folder = tempfile.mkdtemp(prefix="bad-header-")
+    for name, line in (("a", "text,label"), ("b", header)):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(f"{line}\nx,1,y\n")
+    with pytest.raises(ValueError, match="b.csv"):
+        read_labelled_csv(spark, folder)
+
+
+def test_headered_round_trip_loses_nothing(spark):
+    rows = [("", None), (None, ""), ("a\nb", " 1"), ("x\ry\r\n", "\\"), ('q"u\\o,t\te""', "4"), ("  edge\x0b ", "\r")]
+    base = tempfile.mkdtemp(prefix="headered-") + "/out"
+    table = spark.createDataFrame(rows, "text string, label string")
+    write_csv(table, f"{base}/a", header=True)
+    write_csv(table.select("label", "text"), f"{base}/b", header=True)
+    back = read_labelled_csv(spark, f"{base}/*", multi_line=True).select("text", "label").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows * 2, key=str)
