@@ -17,7 +17,7 @@ from moodlens.llm.sharding import shard_documents
 from moodlens.llm.suffix_dedup import remove_repeated_passages
 from moodlens.llm.token_counts import count_tokens
 from moodlens.llm.toxicity import with_toxicity
-from moodlens.sources.tables import read_table
+from moodlens.sources.tables import input_files, read_table
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def documents_without_common_lines(spark: SparkSession, folder: str, deliveries:
     The table's files are taken in as ``deliveries`` parts, as they would arrive.
     """
     docs = documents(spark, folder)
-    files = sorted(docs.inputFiles())
+    files = input_files(docs)
     parts = [spark.read.schema(docs.schema).parquet(*files[k::deliveries]) for k in range(min(deliveries, len(files)))]
     return remove_repeated_lines(docs, parts).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
