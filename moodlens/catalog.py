@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.text import code_point_length
 from moodlens.operators import audit, corpus, feed, features, runlog, sampling, textops
 from moodlens.operators.labelstore import LabelStore
-from moodlens.plans import models, scoring
+from moodlens.plans import backfill, models, retraining, scoring
 from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec
 from moodlens.plans.store import train_and_store, trained_model, trained_models
 from moodlens.plans.training import DEFAULT_CORPUS
@@ -25,7 +25,7 @@ from moodlens.session import new_run_dir, spread
 from moodlens.sources import tables as T
 from moodlens.sources.csv import HELD_OUT_SCHEMA, read_csv, write_csv
 from moodlens.streaming import jobs as S
-from moodlens.streaming.runner import feed_stream
+from moodlens.streaming.runner import feed_stream, replayed_feed
 
 log = logging.getLogger("moodlens")
 
@@ -243,6 +243,11 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_round_trip(spark, folder)
 
 
+def retrain_with_hand_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out stream lines scored by the current model and by one that also learned from hand labels."""
+    return retraining.retrain_with_hand_labels(spark, folder)
+
+
 def fit_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of one L2 logistic regression on the whole cluster_posts corpus."""
     return models.fit_logistic_coefficients(spark, folder)
@@ -396,6 +401,13 @@ def feed_vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.feed_vocabulary_drift(_feed(spark, folder), known)
 
 
+def backfill_missed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed messages that the live run did not score, scored and added to its log."""
+    model, _ = trained_model(spark, folder, LR)
+    return backfill.backfill_missed(model, T.stream_messages(spark, folder), T.scoring_log(spark, folder),
+                                    new_run_dir(spark, "backfilled-log"))
+
+
 # ------------------------------------------------------------ feed profiles
 
 
@@ -480,12 +492,21 @@ def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_dedupe_redeliveries(feed_stream(spark, folder), out, ck, key_buckets=buckets)
 
 
-def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the streamed feed with the stored model; appends a CSV prediction log."""
+def score_message_stream(spark: SparkSession, folder: str, batches: int = 4,
+                         run_ms: int = 60_000) -> DataFrame:
+    """Score the feed in arrival order with the stored model; appends a CSV prediction log.
+
+    The stored feed is replayed in ``batches`` micro-batches on a timer, each
+    spread over all cores. The live job stops after ``run_ms``; a second session
+    with the same checkpoint then takes in what is left.
+    """
     model, _ = trained_model(spark, folder, LR)
     base = new_run_dir(spark, "stream-scoring")
-    return S.score_message_stream(model, feed_stream(spark, folder), f"{base}/log",
-                                  f"{base}/table", f"{base}/checkpoint")
+    cores = spark.sparkContext.defaultParallelism
+    stream = replayed_feed(T.stream_messages(spark, folder), f"{base}/feed", batches * cores, cores)
+    places = f"{base}/log", f"{base}/table", f"{base}/checkpoint"
+    S.score_message_stream(model, stream, *places, run_ms=run_ms, processing_time="1 second", stop_when_idle=True)
+    return S.score_message_stream(model, stream, *places)
 
 
 def stream_multi_model_scoring(spark: SparkSession, folder: str) -> DataFrame:

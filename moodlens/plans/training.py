@@ -9,8 +9,8 @@ earlier model), used to predict the held-out rows, and those predictions are
 written as headerless CSV ``text, label, prediction``.
 
 Cleaning and tokenizing do not depend on the data, so they run once before
-tuning instead of once per candidate and fold; hashing, IDF and the classifier
-are fitted inside every fold, so no fold's rows reach its own IDF or model.
+tuning, and hashing once per width, instead of once per candidate and fold; IDF
+weights and the classifier belong to a fold, so no fold's rows reach its own.
 """
 
 from __future__ import annotations
@@ -136,15 +136,14 @@ def tune(train: DataFrame, family: str, terms_col: str, seed: int = 42,
          reg_params=LR_REG_PARAMS):
     """Cross-validate the family's grid on ``train`` (with a ``fold`` column).
 
-    Hashing, IDF and the classifier are one estimator fitted per candidate and
-    fold, so IDF never sees its own validation fold.
+    IDF weights and classifier are fitted per candidate and fold, so IDF never
+    sees its own validation fold.
     """
     stages = feature_model_stages(terms_col, family, seed)
     grid = param_grid(stages, family, widths, reg_params)
-    means, best, model = cross_validate(
-        tail_pipeline(stages), grid, MulticlassClassificationEvaluator(metricName="f1"),
-        train, "fold", num_folds, parallelism,
-    )
+    means, best = cross_validate(stages, grid, MulticlassClassificationEvaluator(metricName="f1"),
+                                 train, "fold", num_folds, parallelism)
+    model = tail_pipeline(stages).fit(train, grid[best])
     candidates = []
     for m, score in zip(grid, means):
         reg = m[stages.classifier.regParam] if family == LR else (0.0 if family == SVC else None)
@@ -153,6 +152,23 @@ def tune(train: DataFrame, family: str, terms_col: str, seed: int = 42,
     return model, candidates
 
 
+def fit_tuned(train: DataFrame, n_train: int, family: str, spec: FeatureSpec = FeatureSpec(), seed: int = 42,
+              num_folds: int = 5, parallelism: int = 8, widths=GRID_WIDTHS, reg_params=LR_REG_PARAMS,
+              rows_per_partition: int = 50_000) -> tuple[PipelineModel, list[Candidate]]:
+    """Tune a family on ``n_train`` training rows (``text``, ``label``) and fit the best candidate on all of them."""
+    train = train.withColumn("fold", fold_of("text", seed, num_folds))
+    train = train.repartition(partitions_for_rows(n_train, rows_per_partition))
+    train_ready, prep, terms = prepared(train, spec)
+    train_ready = train_ready.select(terms, "label", "fold").persist()
+    try:
+        check_folds(train_ready, num_folds)
+        best_tail, candidates = tune(train_ready, family, terms, seed, num_folds,
+                                     parallelism, widths, reg_params)
+    finally:
+        train_ready.unpersist()
+    return fitted_pipeline(prep, best_tail), candidates
+
+
 def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORPUS,
                 seed: int = 42, model_path: str | None = None,
                 held_out_path: str | None = None, spec: FeatureSpec = FeatureSpec(),
@@ -190,20 +206,9 @@ def train_model(posts: DataFrame, family: str, corpus: str | None = DEFAULT_CORP
     baseline = majority_baseline_f1(by_side)
 
     rows = load_labelled_corpus(source).accepted.withColumn("side", split_side("text", seed))
-    train = rows.filter(F.col("side") == TRAIN).withColumn("fold", fold_of("text", seed, num_folds))
     test = rows.filter(F.col("side") == TEST)
-
-    train = train.repartition(partitions_for_rows(n_train, rows_per_partition))
-    train_ready, prep, terms = prepared(train, spec)
-    train_ready = train_ready.select(terms, "label", "fold").persist()
-    try:
-        check_folds(train_ready, num_folds)
-        best_tail, candidates = tune(train_ready, family, terms, seed, num_folds,
-                                     parallelism, widths, reg_params)
-    finally:
-        train_ready.unpersist()
-
-    model = fitted_pipeline(prep, best_tail)
+    model, candidates = fit_tuned(rows.filter(F.col("side") == TRAIN), n_train, family, spec, seed, num_folds,
+                                  parallelism, widths, reg_params, rows_per_partition)
 
     held_out = predict(model, test).select("row_id", "text", "label", "prediction")
     scored = held_out.persist()

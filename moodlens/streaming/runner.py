@@ -82,10 +82,13 @@ def land_in_arrival_order(feed: DataFrame, folder: str, pieces: int = 8,
     return folder
 
 
-def replayed_feed(feed: DataFrame, folder: str, pieces: int = 8) -> DataFrame:
-    """A stored feed landed in arrival order and read back as a file stream."""
+def replayed_feed(feed: DataFrame, folder: str, pieces: int = 8, files_per_trigger: int = 1) -> DataFrame:
+    """A stored feed landed in arrival order and read back as a file stream.
+
+    Each micro-batch takes the next ``files_per_trigger`` of the ``pieces``.
+    """
     land_in_arrival_order(feed, folder, pieces)
-    return parquet_stream(feed.sparkSession, folder, max_files_per_trigger=1)
+    return parquet_stream(feed.sparkSession, folder, max_files_per_trigger=files_per_trigger)
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -93,14 +96,38 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
+def text_line_stream(spark: SparkSession, folder: str,
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Lines of text files landed in ``folder`` as a stream with one column ``value``.
+
+    Only line feeds end a line, so carriage returns stay part of it.
+    """
+    return (spark.readStream.option("lineSep", "\n")
+            .option("maxFilesPerTrigger", max_files_per_trigger).text(folder))
+
+
+def _ends_or_idles(query: StreamingQuery, seconds: float | None) -> None:
+    """Wait until a query has read all that its source holds, at most ``seconds``."""
+    end = None if seconds is None else time.monotonic() + seconds
+    while not query.awaitTermination(0.1):
+        status = query.status
+        # Without new data the first progress report takes some seconds.
+        if query.lastProgress and not status["isDataAvailable"] and not status["isTriggerActive"]:
+            return
+        if end is not None and time.monotonic() >= end:
+            return
+
+
 def run(writer: DataStreamWriter, checkpoint: str, run_ms: int | None = None,
-        processing_time: str | None = None) -> StreamingQuery:
+        processing_time: str | None = None, stop_when_idle: bool = False) -> StreamingQuery:
     """Start a checkpointed query and stop it cleanly.
 
     With neither ``run_ms`` nor ``processing_time`` the query processes what is
     available and ends (``availableNow``). Otherwise it runs on a
     ``processing_time`` trigger (by default one batch after another) for
-    ``run_ms`` milliseconds (by default until it is stopped).
+    ``run_ms`` milliseconds (by default until it is stopped). With
+    ``stop_when_idle`` it ends earlier when a trigger finds nothing new, which suits
+    replays.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time or run_ms is not None:
@@ -109,7 +136,9 @@ def run(writer: DataStreamWriter, checkpoint: str, run_ms: int | None = None,
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        if run_ms is None:
+        if stop_when_idle:
+            _ends_or_idles(query, None if run_ms is None else run_ms / 1000.0)
+        elif run_ms is None:
             query.awaitTermination()
         else:
             query.awaitTermination(run_ms / 1000.0)
@@ -140,6 +169,17 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def stage(base: str) -> str:
+    """A new folder below ``base`` that readers ignore, for rows not yet committed."""
+    return f"{base}/_staging/{uuid.uuid4().hex}"
+
+
+def commit(spark: SparkSession, staged: str, place: str) -> None:
+    """Move a completely written folder to its final place, where readers see it."""
+    if not _rename(spark, staged, place) and not path_exists(spark, place):
+        raise RuntimeError(f"could not commit {staged} to {place}")
+
+
 def batch_folder_writer(base: str, write: Callable[[DataFrame, str], None],
                         skip_empty: bool = True,
                         more: list[tuple[str, Callable[[DataFrame, str], None]]] | None = None
@@ -168,10 +208,9 @@ def batch_folder_writer(base: str, write: Callable[[DataFrame, str], None],
             if skip_empty and batch.isEmpty():
                 return
             for b, w in todo:
-                staging = f"{b}/_staging/{uuid.uuid4().hex}"
-                w(batch, staging)
-                if not _rename(spark, staging, f"{b}/{place}") and not path_exists(spark, f"{b}/{place}"):
-                    raise RuntimeError(f"could not commit micro-batch {batch_id} to {b}")
+                staged = stage(b)
+                w(batch, staged)
+                commit(spark, staged, f"{b}/{place}")
         finally:
             if len(todo) > 1:
                 batch.unpersist()
@@ -180,7 +219,8 @@ def batch_folder_writer(base: str, write: Callable[[DataFrame, str], None],
 
 
 def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """Everything written by ``batch_folder_writer`` (empty when nothing was)."""
+    """Everything committed under ``base`` (empty when nothing was)."""
     if not path_exists(spark, base):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.parquet(base).drop("run_id")
+    # The schema is given, as there may be nothing but the remains of a first attempt.
+    return spark.read.schema(f"{schema}, run_id string, batch_id bigint").parquet(base).drop("run_id")

@@ -7,16 +7,21 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from moodlens.operators import corpus
-from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec, feature_model_stages
+from moodlens.operators.sampling import TEST, fold_of, split_side
+from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec, feature_model_stages, tail_pipeline
+from moodlens.plans.retraining import labelled_lines, retrain_with_hand_labels
+from moodlens.plans.store import model_dir
 from moodlens.plans.training import (
-    held_out_f1, param_grid, predict, train_model, weighted_f1_value,
+    held_out_f1, param_grid, predict, prepared, train_model, weighted_f1_value,
 )
+from moodlens.plans.tuning import cross_validate
 from moodlens.sources.csv import HELD_OUT_SCHEMA, read_csv
 from moodlens.sources.models import latest_version, load_model, load_notes, save_model
-from moodlens.sources.tables import labelled_posts
+from moodlens.sources.tables import hand_labels, labelled_posts, prediction_log
 
 POS = ["happy", "great", "love", "sunny", "win", "fun"]
 NEG = ["sad", "awful", "hate", "rainy", "lose", "dull"]
@@ -81,6 +86,38 @@ def test_grid_order_breaks_ties_to_smaller_width_then_larger_penalty():
     assert order == [(10, 0.1), (10, 0.01), (100, 0.1), (100, 0.01), (1000, 0.1), (1000, 0.01)]
 
 
+@pytest.mark.parametrize("family", [LR, RF, SVC])
+def test_shared_features_score_like_whole_fits(separable, family):
+    """Weights from subtracted counts must rank candidates as fitting everything per fold does."""
+    rows = corpus.accepted_rows(separable).withColumn("fold", fold_of("text", 42, 3)).repartition(1)
+    ready, _, terms = prepared(rows.withColumn("text", F.concat("text", F.lit(" "), F.hash("text") % 3)), FeatureSpec())
+    ready = ready.select(terms, "label", "fold").persist()
+    stages = feature_model_stages(terms, family)
+    grid = param_grid(stages, family, widths=(4, 12))
+    evaluator = MulticlassClassificationEvaluator(metricName="f1")
+    want = []
+    for candidate in grid:
+        fits = [(tail_pipeline(stages).fit(ready.filter(F.col("fold") != k), candidate), ready.filter(F.col("fold") == k)) for k in range(3)]
+        want.append(sum(evaluator.evaluate(m.transform(held)) for m, held in fits) / 3)
+    means, best = cross_validate(stages, grid, evaluator, ready, "fold", 3)
+    ready.unpersist()
+    assert means == pytest.approx(want) and len(set(want)) > 1
+    assert best == want.index(max(want))
+
+
+def test_retraining_keeps_the_current_model_and_held_out_labels_apart(spark, tiny_dir):
+    got = retrain_with_hand_labels(spark, tiny_dir)
+    rows = got.collect()
+    lines = labelled_lines(prediction_log(spark, tiny_dir), hand_labels(spark, tiny_dir))
+    held = lines.filter(split_side("text") == TEST)
+    assert sorted((r.log_id, r.text, r.label) for r in rows) == sorted(map(tuple, held.collect()))
+    assert {r.current_prediction for r in rows} | {r.new_prediction for r in rows} <= {0.0, 1.0}
+    current = model_dir(spark, tiny_dir, LR)
+    notes = load_notes(spark, latest_version(spark, f"{current}-with-hand-labels"))
+    assert math.isclose(notes["weighted_f1"], held_out_f1(got.withColumnRenamed("new_prediction", "prediction")))
+    assert "n_test" in load_notes(spark, latest_version(spark, current))
+
+
 def test_variants_train(separable):
     for spec in (FeatureSpec(ngram=2), FeatureSpec(stop_words=("the", "and", "dont"))):
         res = train_model(separable, LR, corpus="fixture", spec=spec, parallelism=8)

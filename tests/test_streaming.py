@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from moodlens.functions.text import clean_text
 from moodlens.functions.timefmt import batch_end, batch_end_ms, batch_stamp
 from moodlens.operators import feed
+from moodlens.plans import backfill
 from moodlens.plans.pipeline import LR, feature_model_stages, fitted_pipeline, prep_stages, tail_pipeline
 from moodlens.plans.scoring import score_messages
 from moodlens.sources.csv import read_csv
 from moodlens.sources.tables import stream_messages, table_path
 from moodlens.streaming import jobs as S
-from moodlens.streaming.runner import land_in_arrival_order, parquet_stream, run, socket_stream
+from moodlens.streaming.runner import (
+    land_in_arrival_order, parquet_stream, replayed_feed, run, socket_stream, text_line_stream,
+)
 
 
 @pytest.fixture(scope="module")
@@ -294,3 +298,64 @@ def test_batch_end_on_boundary(spark):
     df = spark.createDataFrame([("2026-02-01 00:04:26.179",), ("2026-02-01 00:06:00",)], "s string")
     got = [r.b for r in df.select(batch_end(F.to_timestamp("s")).cast("string").alias("b")).collect()]
     assert got == ["2026-02-01 00:06:00", "2026-02-01 00:08:00"]
+
+
+def test_replay_on_a_timer_stops_at_its_end(spark, tiny_model, odd_dir):
+    base = tempfile.mkdtemp(prefix="timed-replay-")
+    feed = stream_messages(spark, odd_dir)
+    stream = replayed_feed(feed, f"{base}/feed", pieces=6, files_per_trigger=2)
+    began = time.monotonic()
+    got = S.score_message_stream(tiny_model, stream, f"{base}/log", f"{base}/table", f"{base}/ck",
+                                 run_ms=300_000, processing_time="1 second", stop_when_idle=True)
+    assert time.monotonic() - began < 200
+    assert got.count() == feed.count()
+    assert spark.read.parquet(f"{base}/table").select("batch_id").distinct().count() == 3
+
+
+def test_text_lines_are_scored_once_across_restarts(spark, tiny_model):
+    base = tempfile.mkdtemp(prefix="text-lines-")
+    os.mkdir(f"{base}/lines")
+    want = []
+    for k in range(6):
+        lines = [f"so happy {k}", f"so sad {k}\r", "", "same line", "\x0b \t"]  # made-up lines
+        want += lines
+        with open(f"{base}/lines/{k}.txt", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    stream = text_line_stream(spark, f"{base}/lines", max_files_per_trigger=1)
+    places = f"{base}/log", f"{base}/ck"
+    part = S.score_text_lines(tiny_model, stream, *places, run_ms=1_500, interval_ms=1_000)
+    assert part.count() < len(want)
+    for _ in range(2):
+        got = S.score_text_lines(tiny_model, stream, *places).collect()
+        assert sorted(r.text for r in got) == sorted(want)
+    assert {r.text: r.prediction for r in got}["so sad 3\r"] == 0.0
+
+
+@pytest.fixture
+def missed(spark):
+    # Made-up messages, some re-delivered, and the log of a run that scored some of them.
+    base = tempfile.mkdtemp(prefix="missed-")
+    _feed_file(spark, f"{base}/feed", (1, "2026-02-01 10:00:00"), (2, "2026-02-01 10:02:00"), (2, "2026-02-01 10:01:59"),
+               (2, "2026-02-01 10:01:59"), (3, "2026-02-01 10:00:00"), (4, "2026-02-01 10:00:00"))
+    log = spark.createDataFrame([(1, " 1.0"), (3, "nan"), (3, None), (9, "1"), (4, ""), (4, "0")], "msg_id long, prediction string")
+    return spark.read.parquet(f"{base}/feed"), log, f"{base}/backfilled"
+
+
+def test_missed_messages_are_added_once(spark, tiny_model, missed):
+    feed, log, path = missed
+    for _ in range(2):
+        got = backfill.backfill_missed(tiny_model, feed, log, path)
+        assert sorted((r.msg_id, r.batch_time) for r in got.collect()) == [(2, "1769940120000 ms"), (3, "1769940120000 ms")]
+    more = feed.unionAll(feed.filter("msg_id = 1").withColumn("msg_id", F.lit(7).cast("long")))
+    assert sorted(r.msg_id for r in backfill.backfill_missed(tiny_model, more, log, path).collect()) == [2, 3, 7]
+
+
+def test_a_backfill_that_dies_before_its_commit_is_made_up_for(tiny_model, missed, monkeypatch):
+    def dies(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(backfill, "commit", dies)
+        with pytest.raises(KeyboardInterrupt):
+            backfill.backfill_missed(tiny_model, *missed)
+    assert sorted(r.msg_id for r in backfill.backfill_missed(tiny_model, *missed).collect()) == [2, 3]
