@@ -4,11 +4,13 @@ A document is the set of its distinct five-word shingles. One hash of each
 shingle serves all bins of the signature: the top bits pick the bin, the
 smallest hash in a bin is its value, and an empty bin borrows from the first full
 one in a random order of its own (optimal densification). Four bins make a band.
-Sets that agree on a band share a bucket, where all are first compared with two
-centres only, so that a bucket gives as many pairs as it has members. Sets in
-buckets that still hold several groups are then joined exactly: sets that are
-similar enough share one of their rarest shingles. Every link is confirmed on the
-full sets.
+Sets that agree on a band share a bucket, where all are first compared with one
+centre only, so that a bucket gives no more pairs than it has members. The centre
+is the member that shares most buckets with others: among edited copies that is
+the text they were made from, or the copy nearest to it, to which many are similar
+that are not to each other. Sets in buckets that still hold several groups are
+then joined exactly: sets that are similar enough share one of their rarest
+shingles. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ _BIN_START = np.arange(BINS, dtype=U64) << _BIN_SHIFT
 #: for each bin the places of all bins in the random order in which it borrows from them
 _PLACES = mix(np.arange(BINS * BINS, dtype=U64) + U64(1)).reshape(BINS, BINS).argsort(axis=1).astype(np.uint8)
 _BAND = mix(np.arange(BANDS, dtype=U64) + U64(7))
-#: two centres compare all members of a bucket of three
-COMPARED_WHOLE = 3
+#: one centre compares all members of a bucket of two
+COMPARED_WHOLE = 2
 #: sets whose sizes are a step or more apart are never similar enough
 _SIZE_STEP = 1.001 * 100 / SIMILAR_PERCENT
 
@@ -110,13 +112,20 @@ def _members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "size": np.repeat(size, size), "shingle": np.frombuffer(b"".join(frame["shingles"]), np.int64)})
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets of each node that hold others too, and how many ``members`` they have."""
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    return stored(buckets.join(several, "bucket").select("node", "bucket", "members"), "shared-buckets")
+
+
 def _stars(buckets: DataFrame) -> DataFrame:
-    """Pairs of each member of a bucket with the bucket's first and last."""
-    centres = (buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-               .filter("lo < hi").select("bucket", F.array("lo", "hi").alias("centres")))
-    return (buckets.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
-            .filter("node != centre")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    """Pairs of each member of a bucket with the bucket's centre."""
+    met = buckets.groupBy("node").agg(F.sum("members").alias("met"))
+    placed = buckets.select("node", "bucket").join(met, "node")
+    centres = placed.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("centre")).select("bucket", "centre.node")
+    return (placed.select("bucket", F.col("node").alias("member")).join(centres, "bucket").filter("node != member")
+            .select(F.least("node", "member").alias("a"), F.greatest("node", "member").alias("b")).distinct())
 
 
 def _across(named: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,9 +165,7 @@ def _across(named: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
     """The full shingle sets of all nodes that share a bucket with another."""
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
-    wanted = (buckets.join(shared, "bucket").select("node").distinct()
-              .join(nodes.select("node", "set_key", "first_id"), "node"))
+    wanted = buckets.select("node").distinct().join(nodes.select("node", "set_key", "first_id"), "node")
     sets = (docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("node", "set_key", "text")
             .mapInPandas(_sets_of, "node long, shingles binary")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
@@ -193,14 +200,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = prints.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     nodes = stored(first.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    buckets = _shared_buckets(nodes)
     sets = _sets(docs, nodes, buckets)
     links = _linked(_stars(buckets), sets)
     names = components(links)
     named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (named.groupBy("bucket")
-             .agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .filter(f"members > {COMPARED_WHOLE} and lo < hi").select("bucket"))
+    mixed = (named.filter(F.col("members") > COMPARED_WHOLE).groupBy("bucket")
+             .agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("bucket"))
     left = stored(named.join(mixed, "bucket").select("node", "component").distinct(), "in-mixed-buckets")
     if not left.isEmpty():
         new = _linked(_across(left, sets), sets)
