@@ -37,8 +37,8 @@ _PLACES = mix(np.arange(BINS * BINS, dtype=U64) + U64(1)).reshape(BINS, BINS).ar
 _BAND = mix(np.arange(BANDS, dtype=U64) + U64(7))
 #: one centre compares all members of a bucket of two
 COMPARED_WHOLE = 2
-#: sets whose sizes are a step or more apart are never similar enough
-_SIZE_STEP = 1.001 * 100 / SIMILAR_PERCENT
+#: sets are compared by classes of size; within a class sizes differ by less than this factor
+_SIZE_STEP = 1.05
 
 
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -132,32 +132,39 @@ def _across(named: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of nodes in different components (``node``, ``component``) that can be similar enough.
 
     Shingles are put in one order for all sets: first those that only one
-    component has, then from rare to frequent. Two similar sets then have a common
-    shingle among the first seventh of the smaller and the first quarter of the
-    larger. What follows the last one found bounds how many more they can share.
+    component has, then from rare to frequent. The sizes of two sets tell how many
+    shingles they must share to be similar enough, and so how early in this order the first
+    shared one must come in both. Texts made from one template differ early and
+    agree late, so they do not meet here unless they are close. What follows the
+    last one found bounds how many more they can share.
     """
     members = sets.join(named, "node").mapInPandas(_members, "node long, component long, size long, shingle long")
     across = (members.groupBy("shingle")
               .agg(F.count("*").alias("times"), F.min("component").alias("lo"), F.max("component").alias("hi"))
               .filter("lo < hi").select("shingle", "times"))
-    first_of_larger = F.expr(f"size * {100 - SIMILAR_PERCENT} div 100 + 1")
-    first_of_smaller = F.expr(f"size * {100 - SIMILAR_PERCENT} div {100 + SIMILAR_PERCENT} + 1")
     known = (members.join(across, "shingle").groupBy("node", "component", "size")
              .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("known"))
              .withColumn("own", F.col("size") - F.size("known")))
+    # Sets of the sizes x and y must share p / (100 + p) of x + y.
+    early = lambda size, place, other: (100 + SIMILAR_PERCENT) * (size - place) >= SIMILAR_PERCENT * (size + other)
+    step = lambda size: F.floor(F.log(size) / F.log(F.lit(_SIZE_STEP)))
+    size, place = F.col("size"), F.col("place")
+    least = F.ceil(size * SIMILAR_PERCENT / 100)
     firsts = stored(
-        known.select("node", "component", "size", "own", F.posexplode(F.slice(
-            "known", F.lit(1), F.greatest(first_of_larger - F.col("own"), F.lit(0)).cast("int"))))
-        .select("node", "component", "size", (F.col("own") + F.col("pos")).alias("place"), "col.shingle",
-                F.floor(F.log(F.col("size")) / F.log(F.lit(_SIZE_STEP))).alias("step")), "first-shingles")
+        known.select("node", "component", "size", F.posexplode("known"), "own")
+        .select("node", "component", "size", (F.col("own") + F.col("pos")).alias("place"), "col.shingle")
+        .filter(early(size, place, least)), "first-shingles")
     side = lambda rows, end: rows.select("shingle", "step", F.col("node").alias(end), *(
         F.col(c).alias(f"{c}_{end}") for c in ("component", "size", "place")))
-    smaller = side(firsts.filter(F.col("place") < first_of_smaller), "a")
-    larger = side(firsts.withColumn("step", F.explode(F.array("step", F.col("step") - 1))), "b")
+    smaller = side(firsts.filter(early(size, place, size)).withColumn("step", step(size)), "a")
+    # A class's smallest size, rounded down, is the least that the larger set can meet there.
+    classes = F.filter(F.sequence(step(least), step(size)), lambda s: early(size, place, 0.999 * F.pow(F.lit(_SIZE_STEP), s)))
+    larger = side(firsts.withColumn("step", F.explode(classes)), "b")
     most = F.col("found") + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b")) - 1
     return (smaller.join(larger, ["shingle", "step"])
             .filter("component_a != component_b and (size_a < size_b or size_a = size_b and a < b)")
             .filter(f"100 * size_a >= {SIMILAR_PERCENT} * size_b")
+            .filter(early(F.col("size_a"), F.col("place_a"), F.col("size_b")) & early(F.col("size_b"), F.col("place_b"), F.col("size_a")))
             .groupBy("a", "b", "size_a", "size_b")
             .agg(F.count("*").alias("found"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
             .filter(100 * most >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b") - most)).select("a", "b"))
