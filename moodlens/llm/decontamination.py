@@ -5,6 +5,10 @@ item. Of the six 8-word hashes in any 13 words, the smallest is the passage's
 fingerprint, so a document that shares a passage shares its fingerprint too.
 Fingerprints are few and narrow; they select the documents in which the full
 passages are then looked up.
+
+Benchmark items share instructions and templates, so one passage may belong to very
+many. Each passage therefore carries the number of its set of items, and sets
+are expanded once for each combination that occurs, not for each document.
 """
 
 from __future__ import annotations
@@ -79,9 +83,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         passages = of_n if passages is None else passages.union(of_n)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if passages is None:
-        hits = docs.select("doc_id", F.size(words(F.col("text"))).alias("n_words"), F.lit(None).alias("found"))
-        return _counted(hits.withColumn("found", F.array().cast("array<struct<at:int,n:int,item:string>>")))
-    passages = small_to_all(passages.distinct().checkpoint())
+        return docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+                           *_item_columns(F.array().cast("array<string>")), F.lit(False).alias("contaminated"))
+    held_by = passages.groupBy("passage", "n").agg(F.array_sort(F.collect_set("item")).alias("items")).withColumn(
+        "set", F.xxhash64("items")).checkpoint()
+    passages = small_to_all(held_by.select("passage", "n", "set"))
+    sets = held_by.select("set", "items").dropDuplicates(["set"])
 
     def marks(h: Column) -> Column:
         """What selects documents: fingerprints, and all runs as long as a short item."""
@@ -103,14 +110,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     found = (looked_up.select("doc_id", "row", "n_words", F.explode_outer("runs").alias("run"))
              .select("doc_id", "row", "n_words", "run.*")
              .join(passages, "passage", "left")
-             .filter("item is not null or at is null or at = 0")
+             .filter("set is not null or at is null or at = 0")
              .groupBy("row", "doc_id", "n_words")
-             .agg(F.collect_set(F.when(F.col("item").isNotNull(), F.struct("at", "n", "item"))).alias("found")))
-    return _counted(found)
+             .agg(F.collect_set(F.when(F.col("set").isNotNull(), F.struct("at", "n", "set"))).alias("found")))
+    return _counted(found, sets)
 
 
-def _counted(found: DataFrame) -> DataFrame:
-    """Counts from the passages found in each document, (``at``, ``n``, ``item``)."""
+def _counted(found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Counts from the passages found in each document, (``at``, ``n``, ``set``), and the items of each set."""
     def cover(so_far: Column, run: Column) -> Column:
         end = run["at"] + run["n"]
         new = F.greatest(end - F.greatest(run["at"], so_far["end"]), F.lit(0))
@@ -118,9 +125,21 @@ def _counted(found: DataFrame) -> DataFrame:
 
     hit = F.aggregate(F.array_sort("found"), F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")),
                       cover, lambda s: s["hit"])
-    items = F.array_sort(F.array_distinct(F.transform("found", lambda f: f["item"])))
-    return (found.select("doc_id", F.col("n_words").cast("long").alias("n_words"),
-                         hit.cast("long").alias("n_hit"), items.alias("items"))
-            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                    F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-                    ((F.col("n_hit") > 0) & (F.col("n_hit") >= CONTAMINATED_SHARE * F.col("n_words"))).alias("contaminated")))
+    measured = found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), hit.cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.transform("found", lambda f: f["set"]))).alias("sets")).withColumn(
+        "combination", F.xxhash64("sets")).checkpoint()
+    some = measured.filter("n_hit > 0")
+    items = (some.select("combination", "sets").dropDuplicates(["combination"])
+             .select("combination", F.explode("sets").alias("set")).join(sets, "set")
+             .groupBy("combination").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+             .select("combination", *_item_columns(F.col("items"))))
+    columns = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"]
+    counted = some.join(items, "combination").select(columns).unionAll(
+        measured.filter("n_hit = 0").select("doc_id", "n_words", "n_hit", *_item_columns(F.array().cast("array<string>"))))
+    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= CONTAMINATED_SHARE * F.col("n_words")))
+
+
+def _item_columns(items: Column) -> list[Column]:
+    return [F.size(items).cast("long").alias("n_items"),
+            F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256")]
