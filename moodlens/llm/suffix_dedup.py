@@ -1,14 +1,18 @@
 """Byte passages of 200 bytes and more that occur more than once in a corpus.
 
 Sorting all suffixes of a large corpus in one place is impossible, so equal
-passages are first sent to one shard. Every 200-byte string has an anchor: the
-smallest hash among its 32-byte strings. Neighbouring strings with one anchor
-form a piece, which starts where the same text starts in any other document.
+passages are first sent to one shard. Every 200-byte string has a centre: the
+32-byte string in it with the smallest hash. At least 84 of the other bytes lie
+before the centre or after it; with the centre they are the string's anchor.
+Neighbouring strings with one anchor form a piece, which starts where the same text
+starts in any other document. A piece whose anchor occurs nowhere else holds
+nothing that recurs, so few texts have to be moved, however large the corpus.
 Pieces whose whole text recurs are settled by counting. The others, where they
 share an anchor, go to the anchor's shard, where a suffix array refined by
 doubling (Larsson-Sadakane) finds the 200-byte strings they have in common. The
 strings of an anchor with more text than a shard holds are dealt out by their own
-hashes instead and counted, so that no task has to hold them all.
+hashes instead and counted, so that no task has to hold them all. Where counting
+settles equality, two independent 64-bit hashes must agree.
 """
 
 from __future__ import annotations
@@ -25,20 +29,21 @@ from moodlens.llm.storage import stored
 from moodlens.llm.words import U64, mix, run_hashes, slices
 
 PASSAGE = 200
-ANCHOR = 32
+CENTRE = 32
+SIDE = (PASSAGE - CENTRE) // 2
 SHARD_BYTES = 1 << 20
 
 
 def pieces(data: np.ndarray, text_start: np.ndarray) -> pd.DataFrame:
     """The pieces of texts laid end to end: ``text``, ``start``, ``n`` strings, ``anchor``, ``content``."""
-    grams = len(data) - ANCHOR + 1
+    grams = len(data) - CENTRE + 1
     if len(data) < PASSAGE:
         return pd.DataFrame({"text": [], "start": [], "n": [], "anchor": [], "content": []}, dtype=np.int64)
     at = np.arange(grams)
-    hashes = run_hashes(data, at, at + ANCHOR)
+    hashes = run_hashes(data, at, at + CENTRE)
     bits = U64(int(grams).bit_length())
     low = hashes >> bits << bits | at.astype(U64)  # the leftmost of equal hashes is the smallest
-    width, reach = PASSAGE - ANCHOR + 1, 1
+    width, reach = PASSAGE - CENTRE + 1, 1
     while 2 * reach <= width:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
@@ -48,15 +53,16 @@ def pieces(data: np.ndarray, text_start: np.ndarray) -> pd.DataFrame:
     text = np.searchsorted(text_start, starts, "right") - 1
     inside = starts + PASSAGE <= text_start[text + 1]
     starts, text = starts[inside], text[inside]
-    anchor_at = (low[inside] & (U64(1) << bits) - U64(1)).astype(np.int64)
+    centre = (low[inside] & (U64(1) << bits) - U64(1)).astype(np.int64)
+    anchor = np.where(centre - starts >= SIDE, centre - SIDE, centre)
     new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(anchor_at) != 0) | (np.diff(text) != 0)
+    new[1:] = (np.diff(centre) != 0) | (np.diff(anchor) != 0) | (np.diff(text) != 0)
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(starts)))
-    begin = starts[first]
+    begin, anchor = starts[first], anchor[first]
     return pd.DataFrame({
         "text": text[first], "start": begin - text_start[text[first]], "n": n,
-        "anchor": hashes[anchor_at[first]].view(np.int64),
+        "anchor": run_hashes(data, anchor, anchor + SIDE + CENTRE).view(np.int64),
         "content": run_hashes(data, begin, begin + n - 1 + PASSAGE).view(np.int64)})
 
 
@@ -94,7 +100,8 @@ def _strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data, at, piece, start = _starts(part)
             yield pd.DataFrame({"row": part["row"].to_numpy()[piece], "start": start,
                                 "single": part["single"].to_numpy(bool)[piece],
-                                "hash": run_hashes(data, at, at + PASSAGE).view(np.int64)})
+                                "hash": run_hashes(data, at, at + PASSAGE).view(np.int64),
+                                "check": run_hashes(~data, at, at + PASSAGE).view(np.int64)})
 
 
 def prefix_ranks(data: np.ndarray, depth: int = 128) -> np.ndarray:
@@ -224,9 +231,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if not several.filter("large").isEmpty():
         of_large = wanted.filter(F.exists("wanted", lambda p: p["large"]))
         strings = stored(docs.join(of_large, "row").select("raw", "row", "wanted").mapInPandas(
-            _strings, "row long, start long, single boolean, hash long"), "strings-of-large-anchors")
-        again = strings.groupBy("hash").count().filter("count > 1").select("hash")
-        partial = partial.union(strings.filter("single").join(again, "hash").select("row", "start")
+            _strings, "row long, start long, single boolean, hash long, check long"), "strings-of-large-anchors")
+        again = strings.groupBy("hash", "check").count().filter("count > 1").select("hash", "check")
+        partial = partial.union(strings.filter("single").join(again, ["hash", "check"]).select("row", "start")
                                 .repartition("row").mapInPandas(_joined, "row long, begin long, end long"))
     spans = repeated.union(partial).groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
