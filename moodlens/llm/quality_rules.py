@@ -1,4 +1,4 @@
-"""Quality rules on repetition, symbols and size.
+"""Quality rules on repetition and size.
 
 Rolling hashes of word runs of several lengths tell which runs occur again in
 the same text; the rules look at the share of characters that such repeats and
@@ -24,7 +24,6 @@ MAX_REPEATED_CHARS = {5: 0.15, 7: 0.13, 10: 0.1}
 #: Good short texts repeat one line of three.
 MAX_REPEATED_LINES = 0.35
 MAX_REPEATED_LINE_CHARS = 0.2
-MAX_SYMBOLS_PER_WORD = 0.1
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -104,8 +103,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         [f"{c} long" for c in counts] + [f"{c} double" for c in shares])
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_WORDS * words)
-    good = ~failed & (F.col("n_symbols") <= MAX_SYMBOLS_PER_WORD * words)
-    good &= (F.col("repeated_lines") <= MAX_REPEATED_LINES)
+    good = ~failed & (F.col("repeated_lines") <= MAX_REPEATED_LINES)
     good &= (F.col("repeated_line_chars") <= MAX_REPEATED_LINE_CHARS)
     for k, most in MAX_REPEATED_CHARS.items():
         good &= F.col(f"repeated_chars_{k}") <= most
