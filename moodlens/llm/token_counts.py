@@ -2,8 +2,9 @@
 
 A huge document is encoded in overlapping windows with offsets. Neighbouring
 windows are spliced in their overlap at a single space before a character that
-is not white space: a byte-level tokenizer starts a new token there whatever
-stands around it. Where an overlap has no such place, it is widened.
+is not white space, or at full-width punctuation after a letter or digit: a
+byte-level tokenizer starts a new token there whatever stands around it. Where an
+overlap has no such place, it is widened, and then the window is doubled.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 from moodlens.llm.encoding import SEPARATORS, SPACED_PIECES, WordCache, load_tokenizer
 from moodlens.llm.words import slices
 
-#: a space before something else always begins a token
-_STABLE = re.compile(r" (?=\S)")
+#: these always begin a token
+_STABLE = re.compile(r" (?=\S)|(?<=[^\W_])[、。，！？；：]")
 
 
 def count_in_windows(tokenizer: Tokenizer, text: str, window: int, overlap: int) -> int:
@@ -38,14 +39,14 @@ def count_in_windows(tokenizer: Tokenizer, text: str, window: int, overlap: int)
             for found in _STABLE.finditer(text, max(done + 1, end - shared), end):
                 cut = found.start()
             if cut is None and end - shared <= done + 1:  # no stable place in all of it
-                end += window
+                end += end - done
                 starts = starts_of(done, end)
             shared *= 2
         if cut is None:
             break
         after = starts_of(max(done, cut - overlap), cut + window)
-        if cut not in starts or cut not in after:
-            raise ValueError(f"the tokenizer starts no token at the space before character {cut + 1}")
+        if cut not in starts or cut not in after:  # a tokenizer with other rules
+            return len(tokenizer.encode(text, add_special_tokens=False).ids)
         total += int(np.count_nonzero((starts >= done) & (starts < cut)))
         starts, done, end = after, cut, cut + window
     return total + int(np.count_nonzero(starts >= done))
