@@ -22,6 +22,14 @@ def small_to_all(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if few else table
 
 
+def new_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` is called so."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _running(values: Column, merge: Callable[[Column, Column], Column], kind: str) -> Column:
     def step(so_far: Column, x: Column) -> Column:
         last = F.get(so_far, F.size(so_far) - 1)

@@ -43,14 +43,13 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 3
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Draw ``share`` of the documents so that they resemble those in ``target_ids`` (``doc_id``).
 
-    ``target_ids`` goes to every machine, so it should be a sample of bounded
-    size; the corpus model counts all documents. Returns ``doc_id``,
+    Both models count all their documents. Returns ``doc_id``,
     ``log_weight``, ``sampling_key`` (the weight with noise) and ``kept``. The noise
     depends on id and seed only. Null and empty texts weigh 0; repeated rows that
     tie at the border are kept or left together.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    wanted = F.broadcast(target_ids.select(F.col("doc_id").alias("target_id")).distinct())
+    wanted = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
     counts = (docs.join(wanted, docs["doc_id"] == wanted["target_id"], "left")
               .select("text", F.col("target_id").isNotNull().alias("wanted"))
               .mapInPandas(_counts, "bucket long, corpus double, target double")
@@ -82,14 +81,12 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 3
     return weighed.select("doc_id", "log_weight", "sampling_key", ((F.col("key") >= border) & F.lit(left < n)).alias("kept"))
 
 
-def resample_good(docs: DataFrame, labels: DataFrame, most_targets: int = 20_000, seed: int = 3) -> DataFrame:
+def resample_good(docs: DataFrame, labels: DataFrame, seed: int = 3) -> DataFrame:
     """Draw documents that resemble those that ``labels`` (``doc_id``, ``quality``) calls good.
 
-    As large a share is kept as is good among the labelled ones. The target
-    model learns from about ``most_targets`` good documents. Without labels all
-    documents are kept.
+    As large a share is kept as is good among the labelled ones. Without labels
+    all documents are kept.
     """
     marked = labels.filter("quality in (0, 1)")
     good, n = marked.agg(F.sum("quality"), F.count("*")).first()
-    targets = marked.filter("quality = 1").select("doc_id").sample(min(1.0, most_targets / max(good or 0, 1)), seed=seed)
-    return resample(docs, targets, good / n if n else 1.0, seed)
+    return resample(docs, marked.filter("quality = 1"), good / n if n else 1.0, seed)
