@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.llm.columns import new_name
 from moodlens.llm.decontamination import benchmark_passages
 from moodlens.llm.near_duplicates import near_duplicates
 from moodlens.llm.packing import pack_documents
@@ -25,7 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the toxicity threshold; null and empty texts stay."""
     labels = read_table(spark, folder, "labels").filter(~is_held_out(F.col("doc_id")))
     model = train_toxicity(docs.select("doc_id", "text"), labels)
-    return score_toxicity(docs, model, name="_toxicity").filter(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = new_name(docs, "toxicity")
+    return score_toxicity(docs, model, name=score).filter(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, personal data replaced by its kind in brackets, ``n_chars`` brought up to date."""
-    clean = redact(F.col("text"), F.col("_found.all"))
-    found = find_personal_data(docs, name="_found").withColumn("text", clean).drop("_found")
+    spans = new_name(docs, "spans")
+    clean = redact(F.col("text"), F.col(f"{spans}.all"))
+    found = find_personal_data(docs, name=spans).withColumn("text", clean).drop(spans)
     return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
 
 
