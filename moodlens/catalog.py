@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.text import code_point_length
 from moodlens.operators import audit, corpus, feed, features, runlog, sampling, textops
 from moodlens.operators.labelstore import LabelStore
-from moodlens.plans import backfill, models, retraining, scoring
+from moodlens.plans import backfill, labelling, messagetable, models, retraining, scoring, threshold
 from moodlens.plans.pipeline import LR, RF, SVC, FeatureSpec
 from moodlens.plans.store import train_and_store, trained_model, trained_models
 from moodlens.plans.training import DEFAULT_CORPUS
@@ -243,6 +243,11 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_round_trip(spark, folder)
 
 
+def tune_decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the stored model's predictions at each threshold; saves a model with the best."""
+    return threshold.tune_decision_threshold(spark, folder)
+
+
 def retrain_with_hand_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out stream lines scored by the current model and by one that also learned from hand labels."""
     return retraining.retrain_with_hand_labels(spark, folder)
@@ -408,6 +413,29 @@ def backfill_missed_messages(spark: SparkSession, folder: str) -> DataFrame:
                                     new_run_dir(spark, "backfilled-log"))
 
 
+def refresh_scored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feed message with its text, sender and logged sentiment."""
+    return messagetable.refresh_scored_messages(T.stream_messages(spark, folder), T.scoring_log(spark, folder),
+                                                new_run_dir(spark, "scored-messages"))
+
+
+def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and hashtag: how many messages carry it and what share was called positive."""
+    return feed.hashtag_sentiment(refresh_scored_messages(spark, folder))
+
+
+def error_prone_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: the tokens of hand-labelled lines, and how often it errs on them."""
+    return audit.error_prone_terms(T.prediction_log(spark, folder), T.hand_labels(spark, folder))
+
+
+def select_messages_to_label(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The feed's ``n`` wordings that the stored model is least sure of and nobody has labelled."""
+    model, _ = trained_model(spark, folder, LR)
+    return labelling.select_messages_to_label(
+        model, _feed(spark, folder), T.prediction_log(spark, folder), T.hand_labels(spark, folder), n)
+
+
 # ------------------------------------------------------------ feed profiles
 
 

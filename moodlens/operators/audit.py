@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import binary_class
-from moodlens.functions.text import trim_edges
+from moodlens.functions.text import text_tokens, trim_edges
 from moodlens.functions.timefmt import utc_date
 from moodlens.operators.topk import top_k_per_group
 
@@ -439,3 +439,24 @@ def review_sample(log: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     ).withColumn("_key", F.xxhash64(F.lit(f"review:{seed}"), F.col("log_id")))
     picked = top_k_per_group(eligible, ["model"], [F.col("_key"), F.col("log_id")], n, "_rank")
     return picked.select("log_id", "model", "batch_time", "text", "prediction")
+
+
+def error_prone_terms(log: DataFrame, hand_labels: DataFrame) -> DataFrame:
+    """Per model and token: lines that hold it, errors among them, and how they compare with the model's usual rate.
+
+    A ``lift`` above 1 marks a token on which the model errs more often than usual.
+    """
+    p, y = F.col("prediction"), F.col("label")
+    lines = scored_lines(log, hand_labels).filter("text is not null")
+    usual = lines.groupBy("model").agg(F.avg((p != y).cast("double")).alias("usual"))
+    tokens = F.array_distinct(F.filter(text_tokens("text"), lambda t: t != ""))
+    errors = F.col("n_false_positive") + F.col("n_false_negative")
+    return (lines.select("model", "prediction", "label", F.explode_outer(tokens).alias("token")).filter("token is not null")
+            .groupBy("model", "token").agg(
+                F.count("*").alias("n_lines"),
+                F.count_if((p == 1.0) & (y == 0.0)).alias("n_false_positive"),
+                F.count_if((p == 0.0) & (y == 1.0)).alias("n_false_negative"))
+            .withColumn("error_rate", errors / F.col("n_lines"))
+            .join(usual.withColumnRenamed("model", "of_model"), F.col("model").eqNullSafe(F.col("of_model")))
+            .select("model", "token", "n_lines", "n_false_positive", "n_false_negative", "error_rate",
+                    F.when(F.col("usual") > 0, F.col("error_rate") / F.col("usual")).alias("lift")))

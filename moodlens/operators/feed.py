@@ -154,3 +154,21 @@ def approx_length_quantiles(posts: DataFrame, quantiles=(0.5, 0.9, 0.99),
     ).select(
         "corpus", qs[F.col("i")].alias("q"), F.col("length").cast("bigint")
     )
+
+
+#: '#' and the letters, marks, digits and underscores after it, unless such a character or '&' stands before.
+HASHTAG = r"(?<![\p{L}\p{M}\p{Nd}_&])#([\p{L}\p{M}\p{Nd}_]+)"
+
+
+def hashtag_sentiment(messages: DataFrame) -> DataFrame:
+    """Per day and hashtag: messages, those with a class, and the share called positive.
+
+    ``messages`` has one row per message (``arrived_at``, ``text``, ``prediction``),
+    which counts once for each of its hashtags, whatever their case.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), F.lit(1)), F.lower))
+    return (messages.select(utc_date("arrived_at").alias("day"), "prediction", F.explode(tags).alias("hashtag"))
+            .groupBy("day", "hashtag").agg(
+                F.count("*").alias("n_messages"), F.count("prediction").alias("n_scored"),
+                F.count_if(F.col("prediction") == 1.0).alias("n_positive"))
+            .withColumn("positive_share", F.when(F.col("n_scored") > 0, F.col("n_positive") / F.col("n_scored"))))
