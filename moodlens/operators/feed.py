@@ -125,11 +125,13 @@ def approx_distinct_authors(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def top_terms_daily(feed: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` tokens in most rows of each UTC day, by document frequency.
+def top_terms_daily(feed: DataFrame, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` tokens in most rows of each UTC day, by estimated document frequency.
 
-    Counts are exact: each task pre-aggregates its (day, token) pairs before
-    the shuffle, and only each task's best ``k`` per day reach the final rank.
+    Each task keeps one frequent-items sketch a day, and only sketches are shuffled and
+    merged. A sketch counts ``tracked`` tokens; a day with more different ones is off
+    by at most ``2.7 / tracked`` of its (row, token) pairs, which for lines of up to 37
+    different tokens is below 0.001 of its rows. Tokens of equal frequency come in any order.
     """
     # explode_outer: a plain explode makes the optimizer add a "has tokens"
     # filter that repeats the whole tokenizing expression at the scan.
@@ -137,9 +139,9 @@ def top_terms_daily(feed: DataFrame, k: int = 20) -> DataFrame:
         utc_date("arrived_at").alias("day"),
         F.explode_outer(F.array_distinct(text_tokens("value"))).alias("token"),
     ).filter(F.col("token").isNotNull() & (F.col("token") != ""))
-    df = toks.groupBy("day", "token").agg(F.count(F.lit(1)).alias("df"))
-    top = top_k_per_group(df, ["day"], [F.col("df").desc(), F.col("token").asc()], k)
-    return top.select("day", F.col("rank").cast("int"), "token", "df")
+    top = toks.groupBy("day").agg(F.expr(f"approx_top_k(token, {k}, {tracked})").alias("top"))
+    return top.select("day", F.posexplode("top").alias("i", "found")).select(
+        "day", (F.col("i") + 1).alias("rank"), F.col("found.item").alias("token"), F.col("found.count").alias("df"))
 
 
 def approx_length_quantiles(posts: DataFrame, quantiles=(0.5, 0.9, 0.99),

@@ -28,13 +28,18 @@ def test_no_python_in_plan(spark, small_dir, name):
         assert op not in plan, name
 
 
-@pytest.mark.parametrize("name", ["top_terms_by_class", "stream_top_authors_daily",
-                                  "approx_top_terms", "review_sample"])
+@pytest.mark.parametrize("name", ["top_terms_by_class", "stream_top_authors_daily", "review_sample"])
 def test_top_k_limited_before_the_shuffle(spark, small_dir, name):
     plan = plan_of(getattr(catalog, name)(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_estimated_top_terms_shuffle_sketches_only(spark, small_dir):
+    plan = plan_of(catalog.approx_top_terms(spark, small_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(day" in exchanges[0] and "partial_approx_top_k" in plan
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_of(catalog.stream_top_authors_daily(spark, small_dir))
     assert "ReadSchema: struct<msg_id:bigint,arrived_at:timestamp,author:string>" in plan

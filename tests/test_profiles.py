@@ -35,6 +35,17 @@ def test_approx_length_quantiles(spark, odd_dir):
         assert sum(x <= r.length for x in xs) >= (r.q - 0.01) * n
 
 
+def test_top_terms_of_more_tokens_than_a_sketch_counts(spark):
+    # 5,000 rare tokens, and three that every tenth, fifth and second line holds.
+    lines = spark.range(20_000).select(
+        F.timestamp_seconds(F.lit(0)).alias("arrived_at"),
+        F.concat_ws(" ", F.concat(F.lit("rare"), F.col("id") % 5_000),
+                    *[F.when(F.col("id") % n == 0, F.lit(t)) for n, t in ((10, "tenth"), (5, "fifth"), (2, "half"))]).alias("value"))
+    got = [(r["rank"], r.token, r.df) for r in feed.top_terms_daily(lines, k=3, tracked=1_000).collect()]
+    assert [t for _, t, _ in got] == ["half", "fifth", "tenth"] and [r for r, _, _ in got] == [1, 2, 3]
+    assert all(abs(df - exact) <= 2.7 / 1_000 * 36_000 for (_, _, df), exact in zip(got, (10_000, 4_000, 2_000)))
+
+
 def test_top_terms_daily_within_bounds(spark, small_dir):
     msgs = stream_messages(spark, small_dir)
     toks = msgs.select(utc_date("arrived_at").alias("day"),
