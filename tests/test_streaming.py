@@ -16,7 +16,7 @@ from moodlens.functions.timefmt import batch_end, batch_end_ms, batch_stamp
 from moodlens.operators import feed
 from moodlens.plans import backfill
 from moodlens.plans.pipeline import LR, feature_model_stages, fitted_pipeline, prep_stages, tail_pipeline
-from moodlens.plans.scoring import score_messages
+from moodlens.plans.scoring import author_predicted_sentiment, score_messages
 from moodlens.sources.csv import read_csv
 from moodlens.sources.tables import stream_messages, table_path
 from moodlens.streaming import jobs as S
@@ -204,6 +204,17 @@ def opposite_model(spark):
     return _tiny_model(spark, 0.0)
 
 
+def test_share_per_sender_counts_copies_once(spark, tiny_model):
+    # Made-up feed: "ann" has a copy and a re-delivery, "bob" too few messages.
+    arrivals = [(1, 10, "ann", "good"), (1, 10, "ann", "good"), (1, 20, "ann", "good"), (2, 10, "ann", "bad"), (3, 10, "bob", "good"),
+                (4, 10, None, "good"), (5, 10, None, "good"), (6, 10, None, "good")]
+    rows = spark.createDataFrame(arrivals, "msg_id long, s long, author string, value string").withColumn("arrived_at", F.timestamp_seconds("s"))
+    scored = {r.msg_id: r.prediction for r in score_messages(tiny_model, rows).collect()}
+    positive = 2 * int(scored[1]) + int(scored[2])
+    got = author_predicted_sentiment(tiny_model, rows, min_rows=3).collect()
+    assert [tuple(r) for r in got] == [("ann", 3, positive, positive / 3)]
+
+
 def test_new_checkpoint_appends_to_the_log(spark, tiny_model):
     base = tempfile.mkdtemp(prefix="two-runs-")
     log = "time string, text string, prediction double"
