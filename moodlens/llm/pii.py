@@ -4,16 +4,18 @@ Exact rules find e-mail addresses, IP addresses, card numbers and phone numbers.
 They read on as far as a pattern allows and then reject the whole match, so a
 card number beside a phone number can escape. Therefore looser generators
 propose further, overlapping spans. Boosted trees score them by format and
-context; they learn on a bounded sample of the same documents from proposals
+context; they learn on all the same documents from proposals
 that a checksum, a range or a telling word before them proves right or wrong;
 undecided ones teach nothing. The threshold is set on held-out proposals. Local
 phone numbers and written-out addresses that the text itself names need no score.
 
-Everything happens inside a document's row: no text is moved or sorted.
+Everything happens inside a document's row: no text is moved or sorted. Only the
+numbers that describe proposals are grouped, to learn from them.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -162,30 +164,29 @@ def tree_score(model: GBTClassificationModel, features: Column) -> Column:
     return 1 / (1 + F.exp(-2 * margin))
 
 
-def train_selector(docs: DataFrame, most_documents: int = 5_000, precision: float = 0.99,
-                   seed: int = 11) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees and a threshold, learned from about ``most_documents`` documents of (``text``).
+def train_selector(docs: DataFrame, precision: float = 0.99, seed: int = 11) -> tuple[GBTClassificationModel, float] | None:
+    """Boosted trees and a threshold, learned from all documents of (``text``).
 
+    Proposals with the same features and proof become one row that weighs as much as
+    all of them, so the trees read few rows however many documents there are.
     The threshold is the lowest at which ``precision`` of the held-out
     proposals above it are right. Without both right and wrong proposals there
     is nothing to learn, and the result is None.
     """
-    n = docs.count()
-    if not n:
-        return None
-    sample = (docs.sample(min(1.0, most_documents / n), seed=seed)
-              .select(F.explode_outer(proposals(F.col("text"))).alias("p")).filter("p is not null")
-              .select(array_to_vector("p.features").alias("features"), _proof().alias("label"),
-                      (F.pmod(F.xxhash64("p.value"), F.lit(4)) == 0).alias("held_out"))
-              .filter("label is not null").checkpoint().coalesce(2))
-    sides = {(r.held_out, r.label) for r in sample.select("held_out", "label").distinct().collect()}
+    proven = (docs.select(F.explode_outer(proposals(F.col("text"))).alias("p")).filter("p is not null")
+              .select("p.features", _proof().alias("label"), (F.pmod(F.xxhash64("p.value"), F.lit(4)) == 0).alias("held_out"))
+              .filter("label is not null").groupBy("features", "label", "held_out").agg(F.count("*").cast("double").alias("weight"))
+              .withColumn("features", array_to_vector("features")).checkpoint())
+    sides = {(r.held_out, r.label) for r in proven.select("held_out", "label").distinct().collect()}
     if not {(False, 0.0), (False, 1.0)} <= sides:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=seed).fit(sample.filter("not held_out"))
-    scored = sample.filter("held_out").select(
-        "label", F.round(tree_score(model, vector_to_array("features")), 2).alias("score"))
+    # The trees look for split points in at most max(10,000, maxBins ** 2) rows: here, in all.
+    bins = max(32, math.isqrt(proven.count()) + 1)
+    model = GBTClassifier(maxIter=12, maxDepth=4, maxBins=bins, weightCol="weight", seed=seed).fit(proven.filter("not held_out"))
+    scored = proven.filter("held_out").select(
+        "label", "weight", F.round(tree_score(model, vector_to_array("features")), 2).alias("score"))
     counts = {r.score: (r.right, r.n) for r in
-              scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()}
+              scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()}
     threshold, right, seen = 1.0, 0.0, 0
     for score in sorted(counts, reverse=True):
         right, seen = right + counts[score][0], seen + counts[score][1]
@@ -215,8 +216,7 @@ def _with_others(exact: Column, chosen: Column) -> Column:
         s["rank"].alias("rank"), s["begin"].alias("begin"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       most_training_documents: int = 5_000, name: str = "pii") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", name: str = "pii") -> DataFrame:
     """Find personal data in every text; keeps all columns of ``docs``.
 
     Adds ``name``, a struct of ``exact`` (spans that the exact rules accept, by
@@ -227,7 +227,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     work_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    selector = train_selector(docs.select(text.alias("text")), most_training_documents)
+    selector = train_selector(docs.select(text.alias("text")))
     as_spans = lambda spans, kind: F.transform(spans, lambda s: F.struct(
         F.lit(KINDS.index(kind)).alias("rank"), s["begin"].alias("begin"), s["end"].alias("end"),
         F.lit(kind).alias("kind")))

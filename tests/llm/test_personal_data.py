@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlens.llm.columns import running
-from moodlens.llm.pii import find_personal_data, listed, redact
+from moodlens.llm.pii import find_personal_data, listed, redact, train_selector
 
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -76,6 +76,15 @@ def test_long_secrets_leave_no_tail(spark):
     assert got == "key: [SECRET] end"
 
 
+def test_rare_evidence_is_learned_from(spark):
+    """Two documents in 100,000 hold all proposals that prove anything (made up)."""
+    right = " ".join(f"10.0.{k}.1" for k in range(40))
+    wrong = " ".join(f"999.0.{k}.1" for k in range(40))
+    docs = spark.range(100_000).select(F.when(F.col("id") == 7, right).when(F.col("id") == 70_007, wrong).otherwise("plain words").alias("text"))
+    model, threshold = train_selector(docs)
+    assert model.getNumTrees == 12 and 0.49 < threshold < 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 1000])
 def test_running_sums(spark, n):
     got = spark.range(1).select(running(F.expr(f"slice(sequence(1, {max(n, 1)}), 1, {n})"), lambda a, b: a + b)).first()[0]
