@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from moodlens.operators import audit, corpus, sampling
+from moodlens.session import partitions_for_rows
 from moodlens.sources.tables import labelled_posts, prediction_log
 
 
@@ -52,3 +53,8 @@ def test_review_sample(spark, odd_dir):
     assert small.count() == 5 * len(per_model)
     assert sorted(r.log_id for r in small.collect()) != sorted(
         r.log_id for r in audit.review_sample(log, 5, 2).collect())
+
+
+def test_training_partitions_fill_the_cores_before_their_number_grows():
+    rows = (0, 50_000, 50_001, 600_000, 6_000_000, 6_000_001, 60_000_000)
+    assert [partitions_for_rows(n, cores=12) for n in rows] == [1, 1, 2, 12, 12, 13, 120]
