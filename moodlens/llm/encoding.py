@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -34,31 +35,56 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
 
 
-class WordCache(dict):
-    """What a tokenizer makes of each word, put together from the word's pieces.
+class Memory(dict):
+    """Results by key, in two generations.
 
-    ``cut`` gives a word's pieces, ``encode`` a result for each of a list of
-    pieces, ``join`` the result for the word. Both memories start anew when they
-    hold ``most`` entries.
+    When it holds more than ``most``, all become the older generation. Those asked for
+    again come back from there, so frequent keys stay and rare ones go.
     """
 
-    def __init__(self, cut: Callable, encode: Callable, join: Callable, most: int = 350_000) -> None:
+    def __init__(self, most: int) -> None:
         super().__init__()
-        self.cut, self.encode, self.join, self.most = cut, encode, join, most
-        self.pieces: dict = {}
+        self.most, self.older = most, {}
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Make sure that all ``words`` are known."""
-        words = set(words)
+    def age(self) -> None:
         if len(self) > self.most:
+            self.older = dict(self)
             self.clear()
-        if len(self.pieces) > self.most:
-            self.pieces.clear()
-        cut = [(word, self.cut(word)) for word in words.difference(self)]
-        new = list({piece for _, pieces in cut for piece in pieces}.difference(self.pieces))
-        self.pieces.update(zip(new, self.encode(new)))
-        for word, pieces in cut:
-            self[word] = self.join(map(self.pieces.__getitem__, pieces))
+
+    def missing(self, keys: set) -> set:
+        """Those of ``keys`` that neither generation holds; the others are here afterwards."""
+        new = keys.difference(self)
+        again = [key for key in new if key in self.older]
+        self.update(zip(again, map(self.older.__getitem__, again)))
+        return new.difference(again)
+
+
+class WordCache(Memory):
+    """What a tokenizer makes of each word, put together from the word's pieces.
+
+    ``pieces`` finds the pieces of a word with ``before`` put before it, ``encode``
+    gives a result for each of a list of pieces, ``join`` the result for the word.
+    A word of letters alone must be one piece.
+    """
+
+    def __init__(self, pieces: re.Pattern, encode: Callable, join: Callable, before: str = "",
+                 most: int = 350_000) -> None:
+        super().__init__(most)
+        self.cut, self.encode, self.join, self.before = pieces.findall, encode, join, before
+        self.pieces = Memory(most) if before else self
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Make sure that all ``words`` are known."""
+        self.age()
+        self.pieces.age()
+        new = self.missing(set(words))
+        whole = [word for word in new if word.isalpha()]
+        self.update(zip(whole, self.encode([self.before + word for word in whole])))
+        cut = {word: self.cut(self.before + word) for word in new.difference(whole)}
+        pieces = list(self.pieces.missing(set(chain.from_iterable(cut.values()))))
+        self.pieces.update(zip(pieces, self.encode(pieces)))
+        for word, parts in cut.items():
+            self[word] = self.join(map(self.pieces.__getitem__, parts))
 
 
 def ids_of_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
@@ -72,13 +98,13 @@ def ids_of_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     out = {}
     for k in range(0, len(plain), 500):
         some = plain[k:k + 500]
-        ids = tokenizer.encode(" ~ ".join([*some, ""]), add_special_tokens=False).ids
+        ids = tokenizer.encode_batch_fast([" ~ ".join([*some, ""])], add_special_tokens=False)[0].ids
         ends = np.flatnonzero(np.array(ids) == mark[0]).tolist()
         raw, begin = array("I", ids).tobytes(), 0
         for word, end in zip(some, ends, strict=True):
             out[word] = raw[4 * begin:4 * end]
             begin = end + 1
     rest = [w for w in words if w not in out]
-    for word, e in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False)):
+    for word, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
         out[word] = array("I", e.ids).tobytes()
     return [out[w] for w in words]

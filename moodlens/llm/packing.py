@@ -11,6 +11,7 @@ ones, and short pieces go where they fit best.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -32,6 +33,8 @@ from moodlens.session import work_root
 #: Pieces longer than this share of a sequence are grouped, the rest fill gaps.
 LONG_SHARE = 1 / 8
 GROUPS = 500
+#: Letters from here on may have another lower case in a tokenizer.
+BEYOND_LATIN = re.compile("[İ-\U0010ffff]")
 
 
 def _group(counts: dict[int, int], shortest: int, groups: int) -> list[list[list[int]]]:
@@ -174,7 +177,7 @@ class Plan:
 def _encoder(path: str):
     """Makes the ids of a text, as little-endian 32-bit numbers."""
     tokenizer = load_tokenizer(path)
-    known = WordCache(WORD_PIECES.findall, partial(ids_of_words, tokenizer), b"".join)
+    known = WordCache(WORD_PIECES, partial(ids_of_words, tokenizer), b"".join)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def whole(text: str) -> bytes:
@@ -184,7 +187,7 @@ def _encoder(path: str):
         # Lower case gives the same ids, and fewer different words. Cutting at
         # white space and signs is safe unless a sign melts into the letter before it.
         cut = [None if SEPARATORS.search(t) or any(s in t for s in special) or not is_normalized("NFC", t)
-               or "İ" in t else (t.lower() if t.isascii() or max(t) < "İ" else t).split() for t in texts]
+               or "İ" in t else (t if not t.isascii() and BEYOND_LATIN.search(t) else t.lower()).split() for t in texts]
         known.learn(chain.from_iterable(filter(None, cut)))
         return [whole(t) if words is None else b"".join(map(known.__getitem__, words))
                 for t, words in zip(texts, cut)]

@@ -56,7 +56,7 @@ def count_in_windows(tokenizer: Tokenizer, text: str, window: int, overlap: int)
 def _token_counter(path: str, window: int, overlap: int):
     tokenizer = load_tokenizer(path)
     sizes = lambda pieces: [len(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    known = WordCache(lambda word: SPACED_PIECES.findall(" " + word), sizes, sum)
+    known = WordCache(SPACED_PIECES, sizes, sum, before=" ")
     special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
     unusual = re.compile("|".join([r" \s", r"^\s", r" $", SEPARATORS.pattern, *special]))
 

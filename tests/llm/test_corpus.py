@@ -15,7 +15,7 @@ import pytest
 
 from moodlens.llm import suffix_dedup
 from moodlens.llm.decontamination import benchmark_passages
-from moodlens.llm.encoding import load_tokenizer
+from moodlens.llm.encoding import WORD_PIECES, WordCache, load_tokenizer
 from moodlens.llm.importance import resample
 from moodlens.llm.near_duplicates import bands, near_duplicates, shingle_sets
 from moodlens.llm.packing import Plan, pack_documents
@@ -307,3 +307,18 @@ def test_resampling_prefers_the_target(spark):
     target = spark.createDataFrame([(i,) for i in range(1, 200, 2)], "doc_id long")
     kept = [r.doc_id for r in resample(spark.createDataFrame(rows, "doc_id long, text string"), target, 0.5).filter("kept").collect()]
     assert len(kept) == 200 and sum(i % 2 for i in kept) >= 198
+
+
+def test_frequent_words_are_encoded_once():
+    seen = []
+
+    def encode(pieces):
+        seen.extend(pieces)
+        return [piece.encode() for piece in pieces]
+
+    known = WordCache(WORD_PIECES, encode, b"".join, most=10)
+    for k in range(0, 100, 5):
+        words = ["often", "often,", *(f"rare{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(k, k + 5))]
+        known.learn(words)
+        assert [known[word] for word in words] == [word.encode() for word in words]
+    assert seen.count("often") == 1 and len(seen) == 102 and len(known) < 20
